@@ -35,7 +35,7 @@ from tableparity.functions.values import (
     utc_timestamp_text,
     value_hash,
 )
-from tableparity.operators.cells import slots_of, value_counts
+from tableparity.operators.cells import slot_value, slots_of, value_counts
 from tableparity.operators.median import exact_medians
 from tableparity.schema import DEC0, DEC10, PROFILE_COLUMNS, conform
 from tableparity.sources.columns import FLOAT, NUMBER, ColumnSpec, schema_columns
@@ -140,6 +140,73 @@ def measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAUL
     else:
         rows = rows.withColumn("median_value", F.lit(None).cast(DEC10))
 
+    return _finish_groups(rows, specs, precision, spark)
+
+
+def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Like `measure_rows`, in one pass with no shuffle of rows: distinct counts and medians are
+    sketch estimates (HyperLogLog++ and quantile summaries), every other measure is exact."""
+    spark = df.sparkSession
+    slots = slots_of(specs)
+    slot_types = {"u": DEC0, "r": T.DoubleType(), "s": T.StringType(), "b": T.BooleanType(), "dt": T.DateType(),
+                  "ntz": T.TimestampNTZType(), "ltz": T.TimestampType()}
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for s in specs:
+        x = F.col(f"`{s.field}`")
+        v = slot_value(s, precision)
+        i = s.ordinal
+        aggs += [F.count(x).alias(f"__nn{i}"), F.approx_count_distinct(v, 0.01).alias(f"__d{i}"),
+                 F.sum(value_hash(slot_text(s, v, precision, spark))).alias(f"__fp{i}")]
+        if s.family == FLOAT:
+            uu = float_unscaled(v, precision)
+            aggs += [F.min(x.cast("double")).alias(f"__fmin{i}"), F.max(x.cast("double")).alias(f"__fmax{i}"),
+                     F.sum(uu).alias(f"__su{i}"), F.count_if(x.isNotNull() & uu.isNull()).alias(f"__inf{i}"),
+                     F.percentile_approx(v, 0.5, 10000).alias(f"__m{i}")]
+        else:
+            aggs += [F.min(v).alias(f"__lo{i}"), F.max(v).alias(f"__hi{i}")]
+            if s.family == NUMBER:
+                aggs += [F.sum(v).alias(f"__su{i}"), F.percentile_approx(v.cast("double"), 0.5, 10000).alias(f"__m{i}")]
+    wide = df.agg(*aggs)
+
+    def typed_null(t):
+        return F.lit(None).cast(t)
+
+    structs = []
+    for s in specs:
+        i = s.ordinal
+        fields = [F.lit(i).alias("ord"), F.col("__n").alias("n"), F.col(f"__nn{i}").alias("nn"),
+                  F.col(f"__d{i}").alias("distinct")]
+        for k in slots:
+            own = s.slot == k and s.family != FLOAT
+            fields += [(F.col(f"__lo{i}") if own else typed_null(slot_types[k])).alias(f"min_{k}"),
+                       (F.col(f"__hi{i}") if own else typed_null(slot_types[k])).alias(f"max_{k}")]
+        is_float = s.family == FLOAT
+        fields += [
+            (F.col(f"__fmin{i}") if is_float else typed_null("double")).alias("fmin"),
+            (F.col(f"__fmax{i}") if is_float else typed_null("double")).alias("fmax"),
+            (F.col(f"__su{i}").cast(DEC0) if s.family in (NUMBER, FLOAT) else typed_null(DEC0)).alias("su"),
+            (F.col(f"__inf{i}") if is_float else typed_null("long")).alias("inf_rows"),
+            F.col(f"__fp{i}").cast(DEC0).alias("fp"),
+        ]
+        if s.family in (NUMBER, FLOAT):
+            m = F.col(f"__m{i}").cast("double")
+            if s.family == NUMBER and s.scale:
+                m = m / F.lit(float(10**s.scale))
+            fields.append(m.try_cast(DEC10).alias("median_value"))
+        else:
+            fields.append(typed_null(DEC10).alias("median_value"))
+        structs.append(F.struct(*fields))
+    per_col = wide.select(F.inline(F.array(*structs)))
+    desc = spark.createDataFrame(
+        [(s.ordinal, s.column_name, s.ordinal, s.column_default, s.is_nullable, s.data_type) for s in specs],
+        "ord int, column_name string, ordinal_position long, column_default string, is_nullable string, "
+        "data_type string",
+    )
+    rows = desc.join(per_col, "ord", "left")
+    return _finish_groups(rows, specs, precision, spark)
+
+
+def _finish_groups(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark: SparkSession) -> DataFrame:
     groups: dict[tuple, list[ColumnSpec]] = {}
     for s in specs:
         groups.setdefault((s.family, s.slot, s.scale), []).append(s)
@@ -244,17 +311,22 @@ def profile_table(
     job_name: str | None = None,
     profiled_at: dt.datetime | None = None,
     with_median: bool = True,
+    fast: bool = False,
 ) -> DataFrame:
     """Profile every eligible column of `df` into store rows (the 25-column layout).
 
     `specs` are the column descriptors (from the catalog or `schema_columns`); `table_filter`
-    restricts the rows every measure sees; `profiled_at` pins the stamps (default: now).
+    restricts the rows every measure sees; `profiled_at` pins the stamps (default: now); `fast`
+    estimates distinct counts and medians with sketches in a single pass.
     """
     database, schema, table = split_path(table_path)
     precision = DEFAULT_PRECISION if float_precision is None else int(float_precision)
     specs = schema_columns(df) if specs is None else specs
     source = apply_filter(df, table_filter)
-    rows = measure_rows(source, specs, precision, with_median=with_median)
+    if fast:
+        rows = fast_measure_rows(source, specs, precision)
+    else:
+        rows = measure_rows(source, specs, precision, with_median=with_median)
     if profiled_at is None:
         stamp, day = F.current_timestamp(), F.current_date()
     else:
