@@ -37,32 +37,47 @@ def _steps(a: Column, d: Column) -> Column:
     )
 
 
-def digits_text(r: Column, width: int) -> Column:
+MAX_SCALE = 10
+
+
+def pow10(scale: int | Column) -> Column:
+    """10**scale as decimal(38,0), for a literal or a per-row scale from 0 to 10."""
+    if isinstance(scale, int):
+        return dec_lit(10**scale)
+    return F.element_at(F.array(*[dec_lit(10**i) for i in range(MAX_SCALE + 1)]), scale + 1)
+
+
+def digits_text(r: Column, width: int | Column) -> Column:
     """Digits of |r| (an integral decimal) left-padded with zeros to at least `width` characters."""
     digits = F.abs(r).cast(DEC0).cast("string")
-    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
+    w = F.lit(width) if isinstance(width, int) else width
+    return F.lpad(digits, F.greatest(F.length(digits), w), F.lit("0"))
 
 
-def point_text(r: Column, scale: int) -> Column:
+def point_text(r: Column, scale: int | Column) -> Column:
     """Text of the integer `r` divided by 10**scale, with all `scale` fractional digits."""
     sign = F.when(r < 0, F.lit("-")).otherwise(F.lit(""))
-    if scale == 0:
-        return F.concat(sign, digits_text(r, 1))
-    pointed = F.regexp_replace(digits_text(r, scale + 1), f"([0-9]{{{scale}}})$", ".$1")
-    return F.concat(sign, pointed)
+    sc = F.lit(scale) if isinstance(scale, int) else scale
+    digits = digits_text(r, sc + 1)
+    n = F.length(digits)
+    pointed = F.concat(digits.substr(F.lit(1), n - sc), F.lit("."), digits.substr(n - sc + 1, sc))
+    return F.concat(sign, F.when(sc == 0, digits).otherwise(pointed))
 
 
-def plain_number_text(unscaled: Column, scale: int) -> Column:
+def plain_number_text(unscaled: Column, scale: int | Column) -> Column:
     """Text of unscaled / 10**scale as plain digits with no trailing fractional zeros ('0.5', '12')."""
-    if scale == 0:
+    if isinstance(scale, int) and scale == 0:
         return unscaled.cast(DEC0).cast("string")
-    return F.regexp_replace(point_text(unscaled, scale), r"\.?0*$", "")
+    sc = F.lit(scale) if isinstance(scale, int) else scale
+    return F.when(sc == 0, unscaled.cast(DEC0).cast("string")).otherwise(
+        F.regexp_replace(point_text(unscaled, sc), r"\.?0*$", ""))
 
 
-def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[Column, Column, int]]) -> DataFrame:
+def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[Column, Column, int | Column]]) -> DataFrame:
     """Add one decimal(38,10) column per entry `name: (num, den, scale)`.
 
-    Each is num / den rounded half away from zero to `scale` places (0..10), exactly. `num` and
+    Each is num / den rounded half away from zero to `scale` places (0..10, a literal or a column),
+    exactly. `num` and
     `den` are integral; the result is NULL where `den` is NULL, zero or negative, or where it
     does not fit.
     """
@@ -76,7 +91,7 @@ def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[Column, Column, int]
             c
             for p, name in zip(pre, names)
             for c in (
-                F.try_multiply(ratios[name][0].cast(DEC0), dec_lit(10 ** ratios[name][2])).alias(p + "t"),
+                F.try_multiply(ratios[name][0].cast(DEC0), pow10(ratios[name][2])).alias(p + "t"),
                 F.when(ratios[name][1] > 0, ratios[name][1].cast(DEC0)).alias(p + "d"),
             )
         ],

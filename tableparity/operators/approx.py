@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableparity.functions.values import DEFAULT_PRECISION, exact_unscaled, normalize_float
+from tableparity.operators.cells import slots_of, stack_cells
 from tableparity.operators.measures import per_column
 from tableparity.sources.columns import FLOAT, NUMBER, ColumnSpec
 
@@ -32,11 +33,19 @@ def _value(spec: ColumnSpec, precision: int) -> Column:
 
 def approx_distinct(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION,
                     rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL values per column (floats normalized), order-independent."""
-    wide = df.agg(F.lit(1).alias("__one"),
-                  *[F.approx_count_distinct(_value(s, precision), rsd).alias(f"__d{s.ordinal}") for s in specs])
-    return per_column(wide, specs, {"approx_distinct": lambda s: F.col(f"__d{s.ordinal}")},
-                      "column_name string, ordinal_position long, approx_distinct long")
+    """Estimated distinct non-NULL values per column (floats normalized), order-independent.
+
+    Cells of all columns are stacked and each column keeps one sketch of its hashed values, so a
+    task holds one sketch per column and only sketches are shuffled.
+    """
+    slots = slots_of(specs)
+    cells = stack_cells(df, specs, precision)
+    key = F.when(~F.col("isnull"), F.xxhash64(*[F.col(k) for k in slots]))
+    per_ord = cells.groupBy("ord").agg(F.approx_count_distinct(key, rsd).alias("approx_distinct"))
+    desc = df.sparkSession.createDataFrame([(s.ordinal, s.column_name, s.ordinal) for s in specs],
+                                           "ord int, column_name string, ordinal_position long")
+    return desc.join(per_ord, "ord", "left").select(
+        "column_name", "ordinal_position", F.coalesce(F.col("approx_distinct"), F.lit(0)).alias("approx_distinct"))
 
 
 def _numeric_value(spec: ColumnSpec, precision: int) -> Column:

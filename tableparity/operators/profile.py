@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableparity.functions.exact import add_exact_ratios, dec_lit, plain_number_text
+from tableparity.functions.exact import add_exact_ratios, plain_number_text, pow10
 from tableparity.functions.values import (
     DATE_TEXT,
     DEFAULT_PRECISION,
@@ -35,8 +35,9 @@ from tableparity.functions.values import (
     utc_timestamp_text,
     value_hash,
 )
-from tableparity.operators.cells import slot_value, slots_of, value_counts
-from tableparity.operators.median import exact_medians
+from tableparity.operators.cells import slots_of, stack_cells, value_counts
+from tableparity.operators.median import medians_from_counts
+from tableparity.session import materialize
 from tableparity.schema import DEC0, DEC10, PROFILE_COLUMNS, conform
 from tableparity.sources.columns import FLOAT, NUMBER, ColumnSpec, schema_columns
 
@@ -84,11 +85,23 @@ def slot_text(spec: ColumnSpec, col: Column, precision: int, spark: SparkSession
     return col
 
 
-def column_aggregates(df: DataFrame, specs: list[ColumnSpec], precision: int) -> DataFrame:
+def descriptor_frame(spark: SparkSession, specs: list[ColumnSpec], precision: int) -> DataFrame:
+    """One small row per column: descriptors plus how its values are measured (family, slot, scales)."""
+    return spark.createDataFrame(
+        [(s.ordinal, s.column_name, s.ordinal, s.column_default, s.is_nullable, s.data_type, s.family, s.slot,
+          s.scale if s.family == NUMBER else (precision if s.family == FLOAT else 0),
+          precision if s.family == FLOAT else 10)
+         for s in specs],
+        "ord int, column_name string, ordinal_position long, column_default string, is_nullable string, "
+        "data_type string, family string, slot string, scale int, places int",
+    )
+
+
+def column_aggregates(df: DataFrame, specs: list[ColumnSpec], precision: int, vc: DataFrame | None = None) -> DataFrame:
     """Per-column totals from the value counts: n, nn, distinct, slot extremes, exact sums, hash."""
     spark = df.sparkSession
     slots = slots_of(specs)
-    vc = value_counts(df, specs, precision)
+    vc = value_counts(df, specs, precision) if vc is None else vc
     has_float = any(s.family == FLOAT for s in specs)
     has_numeric = any(s.family in (NUMBER, FLOAT) for s in specs)
     text = by_column(specs, lambda s: (s.slot, s.scale), lambda s: slot_text(s, F.col(s.slot), precision, spark))
@@ -126,143 +139,124 @@ def measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAUL
                  with_median: bool = True) -> DataFrame:
     """Descriptors plus the ten measures, one row per spec, keyed by `ord`."""
     spark = df.sparkSession
-    desc = spark.createDataFrame(
-        [(s.ordinal, s.column_name, s.ordinal, s.column_default, s.is_nullable, s.data_type) for s in specs],
-        "ord int, column_name string, ordinal_position long, column_default string, is_nullable string, "
-        "data_type string",
-    )
+    desc = descriptor_frame(spark, specs, precision)
     if not specs:
         return desc
-    per_col = column_aggregates(df, specs, precision)
+    # The value counts feed every measure: materializing them scans the source once.
+    vc = materialize(value_counts(df, specs, precision), "value-counts")
+    per_col = column_aggregates(df, specs, precision, vc)
     rows = desc.join(per_col, "ord", "left")
-    if with_median:
-        rows = rows.join(exact_medians(df, specs, precision), "ord", "left")
+    numeric = [s for s in specs if s.family in (NUMBER, FLOAT)]
+    if with_median and numeric:
+        keys = [k for k in ("u", "r") if any(s.slot == k for s in numeric)]
+        counted = vc.where(F.col("ord").isin([s.ordinal for s in numeric]) & ~F.col("isnull")).select("ord", *keys, "cnt")
+        rows = rows.join(medians_from_counts(counted, numeric, precision), "ord", "left")
     else:
         rows = rows.withColumn("median_value", F.lit(None).cast(DEC10))
-
-    return _finish_groups(rows, specs, precision, spark)
+    return finish_all(rows, specs, precision, spark)
 
 
 def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """Like `measure_rows`, in one pass with no shuffle of rows: distinct counts and medians are
-    sketch estimates (HyperLogLog++ and quantile summaries), every other measure is exact."""
+    """Like `measure_rows`, in one scan with no shuffle of rows: distinct counts and medians are
+    sketch estimates (HyperLogLog++ and quantile summaries), every other measure is exact.
+
+    Cells are aggregated per column with map-side combining, so only one partial aggregate per
+    task and column is shuffled; each column carries one distinct-count sketch.
+    """
     spark = df.sparkSession
     slots = slots_of(specs)
-    slot_types = {"u": DEC0, "r": T.DoubleType(), "s": T.StringType(), "b": T.BooleanType(), "dt": T.DateType(),
-                  "ntz": T.TimestampNTZType(), "ltz": T.TimestampType()}
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for s in specs:
-        x = F.col(f"`{s.field}`")
-        v = slot_value(s, precision)
-        i = s.ordinal
-        aggs += [F.count(x).alias(f"__nn{i}"), F.approx_count_distinct(v, 0.01).alias(f"__d{i}"),
-                 F.sum(value_hash(slot_text(s, v, precision, spark))).alias(f"__fp{i}")]
-        if s.family == FLOAT:
-            uu = float_unscaled(v, precision)
-            aggs += [F.min(x.cast("double")).alias(f"__fmin{i}"), F.max(x.cast("double")).alias(f"__fmax{i}"),
-                     F.sum(uu).alias(f"__su{i}"), F.count_if(x.isNotNull() & uu.isNull()).alias(f"__inf{i}"),
-                     F.percentile_approx(v, 0.5, 10000).alias(f"__m{i}")]
-        else:
-            aggs += [F.min(v).alias(f"__lo{i}"), F.max(v).alias(f"__hi{i}")]
-            if s.family == NUMBER:
-                aggs += [F.sum(v).alias(f"__su{i}"), F.percentile_approx(v.cast("double"), 0.5, 10000).alias(f"__m{i}")]
-    wide = df.agg(*aggs)
-
-    def typed_null(t):
-        return F.lit(None).cast(t)
-
-    structs = []
-    for s in specs:
-        i = s.ordinal
-        fields = [F.lit(i).alias("ord"), F.col("__n").alias("n"), F.col(f"__nn{i}").alias("nn"),
-                  F.col(f"__d{i}").alias("distinct")]
-        for k in slots:
-            own = s.slot == k and s.family != FLOAT
-            fields += [(F.col(f"__lo{i}") if own else typed_null(slot_types[k])).alias(f"min_{k}"),
-                       (F.col(f"__hi{i}") if own else typed_null(slot_types[k])).alias(f"max_{k}")]
-        is_float = s.family == FLOAT
-        fields += [
-            (F.col(f"__fmin{i}") if is_float else typed_null("double")).alias("fmin"),
-            (F.col(f"__fmax{i}") if is_float else typed_null("double")).alias("fmax"),
-            (F.col(f"__su{i}").cast(DEC0) if s.family in (NUMBER, FLOAT) else typed_null(DEC0)).alias("su"),
-            (F.col(f"__inf{i}") if is_float else typed_null("long")).alias("inf_rows"),
-            F.col(f"__fp{i}").cast(DEC0).alias("fp"),
-        ]
-        if s.family in (NUMBER, FLOAT):
-            m = F.col(f"__m{i}").cast("double")
-            if s.family == NUMBER and s.scale:
-                m = m / F.lit(float(10**s.scale))
-            fields.append(m.try_cast(DEC10).alias("median_value"))
-        else:
-            fields.append(typed_null(DEC10).alias("median_value"))
-        structs.append(F.struct(*fields))
-    per_col = wide.select(F.inline(F.array(*structs)))
-    desc = spark.createDataFrame(
-        [(s.ordinal, s.column_name, s.ordinal, s.column_default, s.is_nullable, s.data_type) for s in specs],
-        "ord int, column_name string, ordinal_position long, column_default string, is_nullable string, "
-        "data_type string",
+    cells = stack_cells(df, specs, precision)
+    text = by_column(specs, lambda s: (s.slot, s.scale), lambda s: slot_text(s, F.col(s.slot), precision, spark))
+    numeric = any(s.family in (NUMBER, FLOAT) for s in specs)
+    has_float = any(s.family == FLOAT for s in specs)
+    key = F.xxhash64(*[F.col(k) for k in slots])
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~F.col("isnull")).alias("nn"),
+        F.approx_count_distinct(F.when(~F.col("isnull"), key), 0.01).alias("distinct"),
+        F.sum(value_hash(text)).cast(DEC0).alias("fp"),
+    ]
+    for k in slots:
+        if k != "r":
+            aggs += [F.min(k).alias(f"min_{k}"), F.max(k).alias(f"max_{k}")]
+    if has_float:
+        uu = float_unscaled(F.col("r"), precision)
+        aggs += [F.min("raw").alias("fmin"), F.max("raw").alias("fmax"),
+                 F.count_if(F.col("r").isNotNull() & uu.isNull()).alias("inf_rows")]
+    else:
+        aggs += [F.lit(None).cast("double").alias("fmin"), F.lit(None).cast("double").alias("fmax"),
+                 F.lit(None).cast("long").alias("inf_rows")]
+    if numeric:
+        u = F.col("u") if "u" in slots else F.lit(None).cast(DEC0)
+        if has_float:
+            u = F.coalesce(u, float_unscaled(F.col("r"), precision))
+        med_key = F.coalesce(F.col("r"), F.col("u").cast("double")) if ("u" in slots and has_float) else (
+            F.col("r") if has_float else F.col("u").cast("double"))
+        aggs += [F.sum(u).cast(DEC0).alias("su"), F.percentile_approx(med_key, 0.5, 10000).alias("med")]
+    per_col = cells.groupBy("ord").agg(*aggs)
+    if not numeric:
+        per_col = per_col.withColumn("su", F.lit(None).cast(DEC0)).withColumn("med", F.lit(None).cast("double"))
+    median = by_column(
+        specs, lambda s: (s.family, s.scale),
+        lambda s: (F.col("med") / F.lit(float(10**s.scale)) if s.family == NUMBER else F.col("med")).try_cast(DEC10)
+        if s.family in (NUMBER, FLOAT) else F.lit(None).cast(DEC10),
     )
-    rows = desc.join(per_col, "ord", "left")
-    return _finish_groups(rows, specs, precision, spark)
+    per_col = per_col.withColumn("median_value", median.cast(DEC10))
+    rows = descriptor_frame(spark, specs, precision).join(per_col, "ord", "left")
+    return finish_all(rows, specs, precision, spark)
 
 
-def _finish_groups(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark: SparkSession) -> DataFrame:
-    groups: dict[tuple, list[ColumnSpec]] = {}
-    for s in specs:
-        groups.setdefault((s.family, s.slot, s.scale), []).append(s)
-    parts = [
-        finish_measures(rows.where(F.col("ord").isin([m.ordinal for m in members])), members[0], precision, spark)
-        for members in groups.values()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
+def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark: SparkSession) -> DataFrame:
+    """The ten measures from per-column totals, all columns in one chain of projections.
 
-def finish_measures(rows: DataFrame, s: ColumnSpec, precision: int, spark: SparkSession) -> DataFrame:
-    """The ten measures from per-column totals, for columns alike to `s` (same family, slot, scale)."""
+    `rows` holds the descriptor frame joined with the totals (n, nn, distinct, slot extremes,
+    fmin/fmax, su, inf_rows, fp) and median_value. Per-column parameters are data, so the plan
+    does not grow with the number of column types.
+    """
+    slots = slots_of(specs)
+    fam, slot = F.col("family"), F.col("slot")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     nn = F.coalesce(F.col("nn"), F.lit(0)).cast("long")
     distinct = F.coalesce(F.col("distinct"), F.lit(0)).cast("long")
     zero = F.lit(0).cast(DEC10)
-    none = F.lit(None).cast(DEC10)
+    exact = fam.isin(NUMBER, FLOAT)
 
     def extreme(which: str) -> Column:
-        if s.family == NUMBER:
-            return F.when(nn > 0, plain_number_text(F.col(f"{which}_u"), s.scale)).otherwise(F.lit("0"))
-        if s.family == FLOAT:
-            v = F.col("fmin" if which == "min" else "fmax")
-            return F.when(nn > 0, v.cast("string")).otherwise(F.lit("0"))
-        return F.coalesce(single_line(slot_text(s, F.col(f"{which}_{s.slot}"), precision, spark)), F.lit(""))
+        parts = []
+        if "u" in slots:
+            parts.append(F.when(slot == "u", plain_number_text(F.col(f"{which}_u"), F.col("scale"))))
+        if "r" in slots:
+            parts.append(F.when(slot == "r", F.col("fmin" if which == "min" else "fmax").cast("string")))
+        for k in ("s", "b", "dt", "ntz", "ltz"):
+            if k in slots:
+                parts.append(F.when(slot == k, slot_text(SLOT_SPECS[k], F.col(f"{which}_{k}"), precision, spark)))
+        t = F.coalesce(*parts) if len(parts) > 1 else (parts[0] if parts else F.lit(None).cast("string"))
+        return F.when(exact, F.when(F.col("nn") > 0, t).otherwise(F.lit("0"))).otherwise(
+            F.coalesce(single_line(t), F.lit("")))
+
+    def present(name: str, dtype: str) -> Column:
+        return (F.col(name) if name in rows.columns else F.lit(None)).cast(dtype).alias(name)
 
     base = rows.select(
-        "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type",
-        extreme("min").alias("minimum_value"),
-        extreme("max").alias("maximum_value"),
-        n.alias("n"), nn.alias("nn"), distinct.alias("distinct"), (n - nn).alias("nulls"),
-        (F.col("su") if s.family in (NUMBER, FLOAT) else F.lit(None).cast(DEC0)).alias("su"),
-        (F.col("inf_rows") if s.family == FLOAT else F.lit(None).cast("long")).alias("inf_rows"),
-        "median_value", "fp",
+        "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type", "family", "slot",
+        "scale", "places", n.alias("n"), nn.alias("nn"), distinct.alias("distinct"), (n - nn).alias("nulls"),
+        present("su", "decimal(38,0)"), present("inf_rows", "long"), present("median_value", "decimal(38,10)"),
+        present("fp", "decimal(38,0)"), present("fmin", "double"), present("fmax", "double"),
+        *[F.col(c) for c in rows.columns if c.startswith(("min_", "max_"))],
     )
-    ratios = {
-        "distinct_ratio": (F.col("distinct"), F.col("n"), precision if s.family == FLOAT else 10),
+    base = base.select("*", extreme("min").alias("minimum_value"), extreme("max").alias("maximum_value"))
+    staged = add_exact_ratios(base, {
+        "distinct_ratio": (F.col("distinct"), F.col("n"), F.col("places")),
         "null_ratio": (F.col("nulls"), F.col("n"), 10),
-    }
-    if s.family == NUMBER:
-        ratios["mean"] = (F.col("su"), F.col("nn").cast(DEC0) * dec_lit(10**s.scale), 10)
-    elif s.family == FLOAT:
-        ratios["mean"] = (F.col("su"), F.col("nn").cast(DEC0) * dec_lit(10**precision), precision)
-    staged = add_exact_ratios(base, ratios)
-
+        "mean": (F.col("su"), F.col("nn").cast(DEC0) * pow10(F.col("scale")), F.col("places")),
+    })
     nn, n = F.col("nn"), F.col("n")
-    if s.family == NUMBER:
-        average = F.when(nn > 0, F.col("mean")).otherwise(zero)
-    elif s.family == FLOAT:
-        average = F.when(nn == 0, zero).when(F.col("inf_rows") > 0, none).otherwise(F.col("mean"))
-    else:
-        average = zero
-    median = F.when(nn > 0, F.col("median_value")).otherwise(zero) if s.family in (NUMBER, FLOAT) else zero
+    average = (
+        F.when(~exact | (nn == 0), zero)
+        .when((fam == FLOAT) & (F.coalesce(F.col("inf_rows"), F.lit(0)) > 0), F.lit(None).cast(DEC10))
+        .otherwise(F.col("mean"))
+    )
+    median = F.when(~exact | (nn == 0), zero).otherwise(F.col("median_value"))
     return staged.select(
         "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type",
         "minimum_value", "maximum_value",
@@ -277,6 +271,16 @@ def finish_measures(rows: DataFrame, s: ColumnSpec, precision: int, spark: Spark
     )
 
 
+# A representative descriptor per text-like slot, for `slot_text`.
+SLOT_SPECS = {
+    "s": ColumnSpec("_", "_", 0, T.StringType(), "TEXT"),
+    "b": ColumnSpec("_", "_", 0, T.BooleanType(), "BOOLEAN"),
+    "dt": ColumnSpec("_", "_", 0, T.DateType(), "DATE"),
+    "ntz": ColumnSpec("_", "_", 0, T.TimestampNTZType(), "TIMESTAMP_NTZ"),
+    "ltz": ColumnSpec("_", "_", 0, T.TimestampType(), "TIMESTAMP_LTZ"),
+}
+
+
 def strip_where(table_filter: str | None) -> str | None:
     """The predicate of a row filter: NULL or blank means none; a leading WHERE is dropped."""
     if table_filter is None or not table_filter.strip():

@@ -30,6 +30,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tableparity-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write `df` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    This cuts lineage in one job (a reliable checkpoint computes its input twice) and fixes any
+    nondeterministic column, such as a partition id, for every later reader.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A single-machine session configured the way the library expects (UTC, no UI, AQE on)."""
     return (

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableparity.functions.values import value_hash
-from tableparity.operators.cells import SLOT_TYPES, slots_of, stack_cells
-from tableparity.operators.profile import finish_measures
+from tableparity.operators.cells import slots_of, stack_cells
+from tableparity.operators.profile import descriptor_frame, finish_all
 from tableparity.plans.documents import store_rows_from_docs
 from tableparity.plans.profiling import seeded_store
-from tableparity.schema import DEC0, DEC10
 from tableparity.session import work_path
 from tableparity.sources import docs
 from tableparity.sources.catalog import base_tables
@@ -74,29 +73,8 @@ def streaming_profile(stream: DataFrame, specs, precision: int, work: str) -> Da
     run_to_table(distinct, "complete", f"{work}/checkpoint-distinct", f"{work}/distinct")
     t = spark.read.parquet(f"{work}/totals/current")
     d = spark.read.parquet(f"{work}/distinct/current")
-    desc = spark.createDataFrame(
-        [(s.ordinal, s.column_name, s.ordinal, s.column_default, s.is_nullable, s.data_type) for s in specs],
-        "ord int, column_name string, ordinal_position long, column_default string, is_nullable string, "
-        "data_type string",
-    )
-    rows = desc.join(t, "ord", "left").join(d, "ord", "left")
-    for k in slots:
-        for side in ("min", "max"):
-            if f"{side}_{k}" not in rows.columns:
-                rows = rows.withColumn(f"{side}_{k}", F.lit(None).cast(SLOT_TYPES[k]))
-    for c, t_ in (("fmin", "double"), ("fmax", "double")):
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(None).cast(t_))
-    rows = rows.withColumn("su", F.lit(None).cast(DEC0)).withColumn("inf_rows", F.lit(None).cast("long")) \
-        .withColumn("median_value", F.lit(None).cast(DEC10)).withColumn("fp", F.lit(None).cast(DEC0))
-    groups: dict[tuple, list] = {}
-    for s in specs:
-        groups.setdefault((s.family, s.slot, s.scale), []).append(s)
-    parts = [finish_measures(rows.where(F.col("ord").isin([m.ordinal for m in ms])), ms[0], precision, spark)
-             for ms in groups.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    rows = descriptor_frame(spark, specs, precision).join(t, "ord", "left").join(d, "ord", "left")
+    out = finish_all(rows, specs, precision, spark)
     return out.select("column_name", "total_tbl_row_count", "null_count", "distinct_values_count",
                       "minimum_value", "maximum_value")
 
