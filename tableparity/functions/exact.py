@@ -5,122 +5,89 @@ double loses digits above 2^53. Profile ratios and means must be exact to 10 pla
 rounded away from zero, so they are computed here from integral numerators and denominators with
 integer comparisons only. They run on one row per profiled column, after the heavy aggregation,
 so their cost does not grow with the data. Each intermediate is its own projected column so that
-the generated code stays small.
+the generated code stays small; expressions are Spark SQL text (arguments too).
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableparity.schema import DEC0, DEC10
-
-
-def dec_lit(value: int) -> Column:
-    """An integer literal typed decimal(38,0)."""
-    return F.lit(Decimal(value)).cast(DEC0)
-
-
-def _steps(a: Column, d: Column) -> Column:
-    """floor(a / (2d)) for -6d <= a < 6d, by comparison (d > 0)."""
-    two_d = d * dec_lit(2)
-    four_d = d * dec_lit(4)
-    return (
-        F.when(a >= four_d, dec_lit(2))
-        .when(a >= two_d, dec_lit(1))
-        .when(a >= dec_lit(0), dec_lit(0))
-        .when(a >= -two_d, dec_lit(-1))
-        .when(a >= -four_d, dec_lit(-2))
-        .otherwise(dec_lit(-3))
-    )
-
+from tableparity.functions.values import dec_sql
 
 MAX_SCALE = 10
 
 
-def pow10(scale: int | Column) -> Column:
-    """10**scale as decimal(38,0), for a literal or a per-row scale from 0 to 10."""
+def pow10_sql(scale: int | str) -> str:
+    """10**scale as decimal(38,0), for a literal or a per-row scale expression from 0 to 10."""
     if isinstance(scale, int):
-        return dec_lit(10**scale)
-    return F.element_at(F.array(*[dec_lit(10**i) for i in range(MAX_SCALE + 1)]), scale + 1)
+        return dec_sql(10**scale)
+    powers = ", ".join(dec_sql(10**i) for i in range(MAX_SCALE + 1))
+    return f"element_at(array({powers}), ({scale}) + 1)"
 
 
-def digits_text(r: Column, width: int | Column) -> Column:
+def digits_sql(r: str, width: int | str) -> str:
     """Digits of |r| (an integral decimal) left-padded with zeros to at least `width` characters."""
-    digits = F.abs(r).cast(DEC0).cast("string")
-    w = F.lit(width) if isinstance(width, int) else width
-    return F.lpad(digits, F.greatest(F.length(digits), w), F.lit("0"))
+    digits = f"CAST(CAST(abs({r}) AS DECIMAL(38,0)) AS STRING)"
+    return f"lpad({digits}, greatest(length({digits}), {width}), '0')"
 
 
-def point_text(r: Column, scale: int | Column) -> Column:
+def point_text_sql(r: str, scale: int | str) -> str:
     """Text of the integer `r` divided by 10**scale, with all `scale` fractional digits."""
-    sign = F.when(r < 0, F.lit("-")).otherwise(F.lit(""))
-    sc = F.lit(scale) if isinstance(scale, int) else scale
-    digits = digits_text(r, sc + 1)
-    n = F.length(digits)
-    pointed = F.concat(digits.substr(F.lit(1), n - sc), F.lit("."), digits.substr(n - sc + 1, sc))
-    return F.concat(sign, F.when(sc == 0, digits).otherwise(pointed))
+    d = digits_sql(r, f"({scale}) + 1")
+    sign = f"CASE WHEN {r} < 0 THEN '-' ELSE '' END"
+    pointed = f"concat(substr({d}, 1, length({d}) - ({scale})), '.', substr({d}, length({d}) - ({scale}) + 1, {scale}))"
+    return f"concat({sign}, CASE WHEN ({scale}) = 0 THEN {d} ELSE {pointed} END)"
 
 
-def plain_number_text(unscaled: Column, scale: int | Column) -> Column:
+def plain_number_text_sql(unscaled: str, scale: int | str) -> str:
     """Text of unscaled / 10**scale as plain digits with no trailing fractional zeros ('0.5', '12')."""
+    whole = f"CAST(CAST({unscaled} AS DECIMAL(38,0)) AS STRING)"
     if isinstance(scale, int) and scale == 0:
-        return unscaled.cast(DEC0).cast("string")
-    sc = F.lit(scale) if isinstance(scale, int) else scale
-    return F.when(sc == 0, unscaled.cast(DEC0).cast("string")).otherwise(
-        F.regexp_replace(point_text(unscaled, sc), r"\.?0*$", ""))
+        return whole
+    stripped = f"regexp_replace({point_text_sql(unscaled, scale)}, '[.]?0*$', '')"
+    return f"CASE WHEN ({scale}) = 0 THEN {whole} ELSE {stripped} END"
+
 
+def plain_number_text(unscaled: str, scale: int | str) -> Column:
+    return F.expr(plain_number_text_sql(unscaled, scale))
 
-def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[Column, Column, int | Column]]) -> DataFrame:
-    """Add one decimal(38,10) column per entry `name: (num, den, scale)`.
 
-    Each is num / den rounded half away from zero to `scale` places (0..10, a literal or a column),
-    exactly. `num` and
-    `den` are integral; the result is NULL where `den` is NULL, zero or negative, or where it
-    does not fit.
+def _steps_sql(a: str, d: str) -> str:
+    """floor(a / (2d)) for -6d <= a < 6d, by comparison (d > 0)."""
+    return (
+        f"CASE WHEN {a} >= {d} * {dec_sql(4)} THEN {dec_sql(2)} WHEN {a} >= {d} * {dec_sql(2)} THEN {dec_sql(1)} "
+        f"WHEN {a} >= {dec_sql(0)} THEN {dec_sql(0)} WHEN {a} >= -({d} * {dec_sql(2)}) THEN {dec_sql(-1)} "
+        f"WHEN {a} >= -({d} * {dec_sql(4)}) THEN {dec_sql(-2)} ELSE {dec_sql(-3)} END"
+    )
+
+
+def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[str, str, int | str]]) -> DataFrame:
+    """Add one decimal(38,10) column per entry `name: (num, den, scale)` (SQL expressions).
+
+    Each is num / den rounded half away from zero to `scale` places (0..10, a literal or a
+    per-row expression), exactly. `num` and `den` are integral; the result is NULL where `den`
+    is NULL, zero or negative, or where it does not fit.
     """
     if not ratios:
         return df
     names = list(ratios)
     pre = [f"__xr{i}_" for i in range(len(names))]
-    staged = df.select(
-        "*",
-        *[
-            c
-            for p, name in zip(pre, names)
-            for c in (
-                F.try_multiply(ratios[name][0].cast(DEC0), pow10(ratios[name][2])).alias(p + "t"),
-                F.when(ratios[name][1] > 0, ratios[name][1].cast(DEC0)).alias(p + "d"),
-            )
-        ],
-    )
+    first = []
+    for p, name in zip(pre, names):
+        num, den, scale = ratios[name]
+        first.append(f"try_multiply(CAST({num} AS DECIMAL(38,0)), {pow10_sql(scale)}) AS {p}t")
+        first.append(f"CASE WHEN ({den}) > 0 THEN CAST({den} AS DECIMAL(38,0)) END AS {p}d")
+    staged = df.selectExpr("*", *first)
     # A close quotient from Spark's decimal division; it may be off by one.
-    staged = staged.select("*", *[F.try_divide(F.col(p + "t"), F.col(p + "d")).cast(DEC0).alias(p + "q") for p in pre])
-    staged = staged.select("*", *[(F.col(p + "t") - F.col(p + "q") * F.col(p + "d")).alias(p + "m") for p in pre])
-    staged = staged.select(
-        "*",
-        *[
-            c
-            for p in pre
-            for c in (
-                (F.col(p + "m") * dec_lit(2) + F.col(p + "d")).alias(p + "up"),
-                (F.col(p + "d") - F.col(p + "m") * dec_lit(2)).alias(p + "dn"),
-            )
-        ],
-    )
-    staged = staged.select(
-        "*",
-        *[
-            F.when(F.col(p + "t") >= dec_lit(0), F.col(p + "q") + _steps(F.col(p + "up"), F.col(p + "d")))
-            .otherwise(F.col(p + "q") - _steps(F.col(p + "dn"), F.col(p + "d")))
-            .alias(p + "r")
-            for p in pre
-        ],
-    )
-    staged = staged.select(
-        "*",
-        *[point_text(F.col(p + "r"), ratios[name][2]).try_cast(DEC10).alias(name) for p, name in zip(pre, names)],
-    )
+    staged = staged.selectExpr("*", *[f"CAST(try_divide({p}t, {p}d) AS DECIMAL(38,0)) AS {p}q" for p in pre])
+    staged = staged.selectExpr("*", *[f"{p}t - {p}q * {p}d AS {p}m" for p in pre])
+    staged = staged.selectExpr("*", *[e for p in pre for e in (
+        f"{p}m * {dec_sql(2)} + {p}d AS {p}up", f"{p}d - {p}m * {dec_sql(2)} AS {p}dn")])
+    staged = staged.selectExpr("*", *[
+        f"CASE WHEN {p}t >= {dec_sql(0)} THEN {p}q + {_steps_sql(p + 'up', p + 'd')} "
+        f"ELSE {p}q - {_steps_sql(p + 'dn', p + 'd')} END AS {p}r" for p in pre])
+    staged = staged.selectExpr("*", *[
+        f"try_cast({point_text_sql(p + 'r', ratios[name][2])} AS DECIMAL(38,10)) AS `{name}`"
+        for p, name in zip(pre, names)])
     return staged.drop(*[p + s for p in pre for s in ("t", "d", "q", "m", "up", "dn", "r")])

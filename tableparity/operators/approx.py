@@ -7,10 +7,10 @@ they aggregate partially in every task like a sum does. Values are taken in the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableparity.functions.values import DEFAULT_PRECISION, exact_unscaled, normalize_float
+from tableparity.functions.values import DEFAULT_PRECISION, normalize_float_sql, q
 from tableparity.operators.cells import slots_of, stack_cells
 from tableparity.operators.measures import per_column
 from tableparity.sources.columns import FLOAT, NUMBER, ColumnSpec
@@ -22,12 +22,12 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def _value(spec: ColumnSpec, precision: int) -> Column:
-    x = F.col(f"`{spec.field}`")
+def _value_sql(spec: ColumnSpec, precision: int) -> str:
+    x = q(spec.field)
     if spec.family == FLOAT:
-        return normalize_float(x, precision)
+        return normalize_float_sql(x, precision)
     if spec.data_type == "VARIANT":
-        return F.to_json(x)
+        return f"to_json({x})"
     return x
 
 
@@ -40,48 +40,42 @@ def approx_distinct(df: DataFrame, specs: list[ColumnSpec], precision: int = DEF
     """
     slots = slots_of(specs)
     cells = stack_cells(df, specs, precision)
-    key = F.when(~F.col("isnull"), F.xxhash64(*[F.col(k) for k in slots]))
-    per_ord = cells.groupBy("ord").agg(F.approx_count_distinct(key, rsd).alias("approx_distinct"))
+    key = f"CASE WHEN NOT isnull THEN xxhash64({', '.join(slots)}) END"
+    per_ord = cells.groupBy("ord").agg(F.expr(f"approx_count_distinct({key}, {rsd}) AS approx_distinct"))
     desc = df.sparkSession.createDataFrame([(s.ordinal, s.column_name, s.ordinal) for s in specs],
                                            "ord int, column_name string, ordinal_position long")
-    return desc.join(per_ord, "ord", "left").select(
-        "column_name", "ordinal_position", F.coalesce(F.col("approx_distinct"), F.lit(0)).alias("approx_distinct"))
-
-
-def _numeric_value(spec: ColumnSpec, precision: int) -> Column:
-    x = F.col(f"`{spec.field}`")
-    if spec.family == FLOAT:
-        return normalize_float(x, precision)
-    return x.cast("double")
+    return desc.join(per_ord, "ord", "left").selectExpr(
+        "column_name", "ordinal_position", "coalesce(approx_distinct, 0) AS approx_distinct")
 
 
 def approx_medians(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION,
                    accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """A value of each numeric column whose rank is within n/accuracy of the middle; NULL without values."""
     numeric = [s for s in specs if s.family in (NUMBER, FLOAT)]
-    wide = df.agg(F.lit(1).alias("__one"), *[
-        F.percentile_approx(_numeric_value(s, precision), 0.5, accuracy).alias(f"__m{s.ordinal}") for s in numeric
-    ])
-    return per_column(wide, numeric, {"approx_median": lambda s: F.col(f"__m{s.ordinal}").cast("double")},
+    aggs = ["1 AS __one"] + [
+        f"percentile_approx(CAST({_value_sql(s, precision)} AS DOUBLE), 0.5, {accuracy}) AS __m{s.ordinal}"
+        for s in numeric
+    ]
+    wide = df.agg(*[F.expr(a) for a in aggs])
+    return per_column(wide, numeric, {"approx_median": lambda s: f"CAST(__m{s.ordinal} AS DOUBLE)"},
                       "column_name string, ordinal_position long, approx_median double")
 
 
 def grouped_quantiles(df: DataFrame, group: str, columns: list[str], quantiles: list[float] = QUANTILES,
                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of each column per group (NULL and NaN skipped; NULL groups kept)."""
-    qs = F.array(*[F.lit(q) for q in quantiles])
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs.append(F.percentile_approx(F.when(~F.isnan(v), v), qs, accuracy).alias(f"__q_{c}"))
+    qs = f"array({', '.join(str(x) for x in quantiles)})"
+    aggs = [
+        F.expr(f"percentile_approx(CASE WHEN NOT isnan(CAST({q(c)} AS DOUBLE)) THEN CAST({q(c)} AS DOUBLE) END, "
+               f"{qs}, {accuracy}) AS __q_{c}")
+        for c in columns
+    ]
     per_group = df.groupBy(group).agg(*aggs)
-    parts = []
-    for c in columns:
-        part = per_group.where(F.col(f"__q_{c}").isNotNull()).select(
-            F.col(group).alias(group), F.lit(c).alias("column_name"),
-            F.inline(F.arrays_zip(qs.alias("q"), F.col(f"__q_{c}").alias("value"))),
-        )
-        parts.append(part)
+    parts = [
+        per_group.where(F.col(f"__q_{c}").isNotNull()).selectExpr(
+            q(group), f"'{c}' AS column_name", f"inline(arrays_zip({qs}, __q_{c})) AS (q, value)")
+        for c in columns
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -98,45 +92,16 @@ def sampled_counts(df: DataFrame, specs: list[ColumnSpec], fraction: float, seed
     """
     sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
     scale = 1.0 / fraction
-    wide = sample.agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[c for s in specs for c in (
-            F.count_if(F.col(f"`{s.field}`").isNull()).alias(f"__z{s.ordinal}"),
-            F.approx_count_distinct(_value(s, precision), DISTINCT_RSD).alias(f"__d{s.ordinal}"),
-        )],
-    )
-    return per_column(wide, specs, {
-        "sample_rows": lambda s: F.col("__n"),
-        "est_row_count": lambda s: F.round(F.col("__n") * scale).cast("long"),
-        "est_null_count": lambda s: F.round(F.col(f"__z{s.ordinal}") * scale).cast("long"),
-        "sample_distinct": lambda s: F.col(f"__d{s.ordinal}"),
-        "est_distinct_count": lambda s: F.least(
-            F.round(F.col(f"__d{s.ordinal}") * scale), F.round(F.col("__n") * scale)
-        ).cast("long"),
-        "sample_fraction": lambda s: F.lit(fraction),
-    }, "column_name string")
-
-
-def fast_measures(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """Sketch-based distinct counts and medians per column in one pass (for `fast_profile`)."""
-    aggs = []
+    aggs = ["count(1) AS __n"]
     for s in specs:
-        aggs.append(F.approx_count_distinct(_value(s, precision), DISTINCT_RSD).alias(f"__d{s.ordinal}"))
-        if s.family in (NUMBER, FLOAT):
-            v = exact_unscaled(F.col(f"`{s.field}`"), s.dtype) if s.family == NUMBER else normalize_float(
-                F.col(f"`{s.field}`"), precision)
-            aggs.append(F.percentile_approx(v.cast("double"), 0.5, QUANTILE_ACCURACY).alias(f"__m{s.ordinal}"))
-    wide = df.agg(F.lit(1).alias("__one"), *aggs)
-
-    def median(s: ColumnSpec) -> Column:
-        if s.family not in (NUMBER, FLOAT):
-            return F.lit(0).cast("decimal(38,10)")
-        m = F.col(f"__m{s.ordinal}")
-        if s.family == NUMBER and s.scale:
-            m = m / F.lit(10.0**s.scale)
-        return F.coalesce(m.try_cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
-
+        aggs += [f"count_if({q(s.field)} IS NULL) AS __z{s.ordinal}",
+                 f"approx_count_distinct({_value_sql(s, precision)}, {DISTINCT_RSD}) AS __d{s.ordinal}"]
+    wide = sample.agg(*[F.expr(a) for a in aggs])
     return per_column(wide, specs, {
-        "approx_distinct": lambda s: F.col(f"__d{s.ordinal}"),
-        "approx_median": median,
-    }, "column_name string, ordinal_position long, approx_distinct long, approx_median decimal(38,10)")
+        "sample_rows": lambda s: "__n",
+        "est_row_count": lambda s: f"CAST(round(__n * {scale}) AS BIGINT)",
+        "est_null_count": lambda s: f"CAST(round(__z{s.ordinal} * {scale}) AS BIGINT)",
+        "sample_distinct": lambda s: f"__d{s.ordinal}",
+        "est_distinct_count": lambda s: f"CAST(least(round(__d{s.ordinal} * {scale}), round(__n * {scale})) AS BIGINT)",
+        "sample_fraction": lambda s: f"CAST({fraction} AS DOUBLE)",
+    }, "column_name string")

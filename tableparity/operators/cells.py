@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableparity.functions.values import exact_unscaled, normalize_float
+from tableparity.functions.values import exact_unscaled_sql, normalize_float_sql, q
 from tableparity.schema import DEC0
 from tableparity.sources.columns import FLOAT, ColumnSpec
 
@@ -39,36 +39,49 @@ def slots_of(specs: list[ColumnSpec]) -> list[str]:
     return [k for k in SLOT_ORDER if k in present]
 
 
-def slot_value(spec: ColumnSpec, precision: int) -> Column:
-    x = F.col(f"`{spec.field}`")
+SLOT_SQL_TYPES = {
+    "u": "DECIMAL(38,0)", "r": "DOUBLE", "s": "STRING", "b": "BOOLEAN", "dt": "DATE", "ntz": "TIMESTAMP_NTZ",
+    "ltz": "TIMESTAMP",
+}
+
+
+def slot_value_sql(spec: ColumnSpec, precision: int) -> str:
+    """SQL for the value a cell of `spec`'s column holds in its slot."""
+    x = q(spec.field)
     slot = spec.slot
     if slot == "u":
-        return exact_unscaled(x, spec.dtype)
+        return exact_unscaled_sql(x, spec.dtype)
     if slot == "r":
-        return normalize_float(x, precision)
+        return normalize_float_sql(x, precision)
     if slot == "s":
-        if isinstance(spec.dtype, T.VariantType):
-            return F.to_json(x)
-        return x.cast("string")
-    return x.cast(SLOT_TYPES[slot])
+        return f"to_json({x})" if isinstance(spec.dtype, T.VariantType) else f"CAST({x} AS STRING)"
+    return f"CAST({x} AS {SLOT_SQL_TYPES[slot]})"
+
+
+def slot_value(spec: ColumnSpec, precision: int) -> Column:
+    return F.expr(slot_value_sql(spec, precision))
 
 
 def stack_cells(df: DataFrame, specs: list[ColumnSpec], precision: int) -> DataFrame:
-    """One row per (input row, profiled column): ord, isnull, the value slots and the raw float."""
+    """One row per (input row, profiled column): ord, isnull, the value slots and the raw float.
+
+    The whole stacking is one SQL expression, so building it costs one call however many columns
+    the table has.
+    """
     slots = slots_of(specs)
     has_float = any(s.family == FLOAT for s in specs)
     structs = []
     for spec in specs:
-        x = F.col(f"`{spec.field}`")
-        fields = [F.lit(spec.ordinal).alias("ord"), x.isNull().alias("isnull")]
+        x = q(spec.field)
+        fields = [f"'ord', {spec.ordinal}", f"'isnull', {x} IS NULL"]
         for slot in slots:
-            v = slot_value(spec, precision) if slot == spec.slot else F.lit(None).cast(SLOT_TYPES[slot])
-            fields.append(v.alias(slot))
+            v = slot_value_sql(spec, precision) if slot == spec.slot else f"CAST(NULL AS {SLOT_SQL_TYPES[slot]})"
+            fields.append(f"'{slot}', {v}")
         if has_float:
-            raw = x.cast("double") if spec.family == FLOAT else F.lit(None).cast("double")
-            fields.append(raw.alias("raw"))
-        structs.append(F.struct(*fields))
-    return df.select(F.inline(F.array(*structs)))
+            raw = f"CAST({x} AS DOUBLE)" if spec.family == FLOAT else "CAST(NULL AS DOUBLE)"
+            fields.append(f"'raw', {raw}")
+        structs.append(f"named_struct({', '.join(fields)})")
+    return df.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def value_counts(df: DataFrame, specs: list[ColumnSpec], precision: int) -> DataFrame:

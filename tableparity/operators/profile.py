@@ -25,20 +25,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableparity.functions.exact import add_exact_ratios, plain_number_text, pow10
+from tableparity.functions.exact import add_exact_ratios, plain_number_text_sql, pow10_sql
 from tableparity.functions.values import (
     DATE_TEXT,
     DEFAULT_PRECISION,
     TIMESTAMP_TEXT,
-    float_unscaled,
-    single_line,
-    utc_timestamp_text,
-    value_hash,
+    float_unscaled_sql,
+    session_zone,
+    single_line_sql,
+    utc_timestamp_text_sql,
+    value_hash_sql,
 )
-from tableparity.operators.cells import slots_of, stack_cells, value_counts
+from tableparity.operators.cells import slot_value_sql, slots_of, stack_cells, value_counts
 from tableparity.operators.median import medians_from_counts
+from tableparity.schema import DEC10, PROFILE_COLUMNS, conform
 from tableparity.session import materialize
-from tableparity.schema import DEC0, DEC10, PROFILE_COLUMNS, conform
 from tableparity.sources.columns import FLOAT, NUMBER, ColumnSpec, schema_columns
 
 MEASURE_COLUMNS = [
@@ -55,34 +56,36 @@ MEASURE_COLUMNS = [
 ]
 
 
-def by_column(specs: list[ColumnSpec], key: Callable[[ColumnSpec], object], build: Callable[[ColumnSpec], Column],
-              default: Column | None = None) -> Column:
-    """A per-column expression over rows keyed by `ord`, built once per group of alike columns."""
+def by_column_sql(specs: list[ColumnSpec], key: Callable[[ColumnSpec], object], build: Callable[[ColumnSpec], str],
+                  default: str = "NULL") -> str:
+    """A per-column SQL expression over rows keyed by `ord`, built once per group of alike columns."""
     groups: dict[object, list[ColumnSpec]] = {}
     for s in specs:
         groups.setdefault(key(s), []).append(s)
-    expr = default if default is not None else F.lit(None)
-    for members in groups.values():
-        expr = F.when(F.col("ord").isin([m.ordinal for m in members]), build(members[0])).otherwise(expr)
-    return expr
+    if len(groups) == 1:
+        return build(next(iter(groups.values()))[0])
+    cases = " ".join(
+        f"WHEN ord IN ({', '.join(str(m.ordinal) for m in members)}) THEN {build(members[0])}"
+        for members in groups.values()
+    )
+    return f"CASE {cases} ELSE {default} END"
 
 
-def slot_text(spec: ColumnSpec, col: Column, precision: int, spark: SparkSession) -> Column:
-    """Canonical text of a slot value of `spec`'s column (used for fingerprints and extremes)."""
-    slot = spec.slot
+def slot_text_sql(slot: str, value: str, precision: int, zone: str, scale: int | str = 0) -> str:
+    """Canonical text of a value in `slot` (used for fingerprints and extremes)."""
     if slot == "u":
-        return plain_number_text(col, spec.scale)
+        return plain_number_text_sql(value, scale)
     if slot == "r":
-        return F.coalesce(col.try_cast(T.DecimalType(38, precision)).cast("string"), col.cast("string"))
+        return f"coalesce(CAST(try_cast({value} AS DECIMAL(38,{precision})) AS STRING), CAST({value} AS STRING))"
     if slot == "b":
-        return col.cast("string")
+        return f"CAST({value} AS STRING)"
     if slot == "dt":
-        return F.date_format(col, DATE_TEXT)
+        return f"date_format({value}, '{DATE_TEXT}')"
     if slot == "ntz":
-        return F.date_format(col, TIMESTAMP_TEXT)
+        return f"date_format({value}, '{TIMESTAMP_TEXT}')"
     if slot == "ltz":
-        return utc_timestamp_text(col, spark)
-    return col
+        return utc_timestamp_text_sql(value, zone)
+    return value
 
 
 def descriptor_frame(spark: SparkSession, specs: list[ColumnSpec], precision: int) -> DataFrame:
@@ -99,40 +102,33 @@ def descriptor_frame(spark: SparkSession, specs: list[ColumnSpec], precision: in
 
 def column_aggregates(df: DataFrame, specs: list[ColumnSpec], precision: int, vc: DataFrame | None = None) -> DataFrame:
     """Per-column totals from the value counts: n, nn, distinct, slot extremes, exact sums, hash."""
-    spark = df.sparkSession
+    zone = session_zone(df.sparkSession)
     slots = slots_of(specs)
     vc = value_counts(df, specs, precision) if vc is None else vc
     has_float = any(s.family == FLOAT for s in specs)
     has_numeric = any(s.family in (NUMBER, FLOAT) for s in specs)
-    text = by_column(specs, lambda s: (s.slot, s.scale), lambda s: slot_text(s, F.col(s.slot), precision, spark))
-    cols = [F.col("ord"), F.col("isnull"), F.col("cnt"), value_hash(text).alias("h")] + [F.col(k) for k in slots]
+    text = by_column_sql(specs, lambda s: (s.slot, s.scale), lambda s: slot_text_sql(s.slot, s.slot, precision, zone, s.scale))
+    cols = ["ord", "isnull", "cnt", f"{value_hash_sql(text)} AS h", *slots]
     if has_float:
-        cols += [F.col("raw_min"), F.col("raw_max")]
+        cols += ["raw_min", "raw_max"]
     if has_numeric:
-        uu = F.col("u") if "u" in slots else F.lit(None).cast(DEC0)
+        uu = "u" if "u" in slots else "CAST(NULL AS DECIMAL(38,0))"
         if "r" in slots:
-            uu = F.coalesce(uu, float_unscaled(F.col("r"), precision))
-        cols.append(uu.alias("uu"))
-    vc = vc.select(*cols)
-
+            uu = f"coalesce({uu}, {float_unscaled_sql('r', precision)})"
+        cols.append(f"{uu} AS uu")
     aggs = [
-        F.sum("cnt").alias("n"),
-        F.sum(F.when(~F.col("isnull"), F.col("cnt"))).alias("nn"),
-        F.count(F.when(~F.col("isnull"), F.lit(1))).alias("distinct"),
-        F.sum(F.col("h") * F.col("cnt")).alias("fp"),
+        "sum(cnt) AS n",
+        "sum(CASE WHEN NOT isnull THEN cnt END) AS nn",
+        "count(CASE WHEN NOT isnull THEN 1 END) AS distinct",
+        "sum(h * cnt) AS fp",
     ]
-    for k in slots:
-        if k in ("u", "s", "b", "dt", "ntz", "ltz"):
-            aggs += [F.min(k).alias(f"min_{k}"), F.max(k).alias(f"max_{k}")]
+    aggs += [f"{f}({k}) AS {f}_{k}" for k in slots if k != "r" for f in ("min", "max")]
     if has_float:
-        aggs += [
-            F.min("raw_min").alias("fmin"),
-            F.max("raw_max").alias("fmax"),
-            F.sum(F.when(F.col("r").isNotNull() & F.col("uu").isNull(), F.col("cnt"))).alias("inf_rows"),
-        ]
+        aggs += ["min(raw_min) AS fmin", "max(raw_max) AS fmax",
+                 "sum(CASE WHEN r IS NOT NULL AND uu IS NULL THEN cnt END) AS inf_rows"]
     if has_numeric:
-        aggs.append(F.sum(F.col("uu") * F.col("cnt")).alias("su"))
-    return vc.groupBy("ord").agg(*aggs)
+        aggs.append("sum(uu * cnt) AS su")
+    return vc.selectExpr(*cols).groupBy("ord").agg(*[F.expr(a) for a in aggs])
 
 
 def measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION,
@@ -153,7 +149,8 @@ def measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAUL
         rows = rows.join(medians_from_counts(counted, numeric, precision), "ord", "left")
     else:
         rows = rows.withColumn("median_value", F.lit(None).cast(DEC10))
-    return finish_all(rows, specs, precision, spark)
+    # One small row per column: writing it keeps the finishing plan short to analyze.
+    return finish_all(materialize(rows, "column-totals"), specs, precision, spark)
 
 
 def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
@@ -164,46 +161,45 @@ def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = D
     task and column is shuffled; each column carries one distinct-count sketch.
     """
     spark = df.sparkSession
+    zone = session_zone(spark)
     slots = slots_of(specs)
     cells = stack_cells(df, specs, precision)
-    text = by_column(specs, lambda s: (s.slot, s.scale), lambda s: slot_text(s, F.col(s.slot), precision, spark))
+    text = by_column_sql(specs, lambda s: (s.slot, s.scale), lambda s: slot_text_sql(s.slot, s.slot, precision, zone, s.scale))
     numeric = any(s.family in (NUMBER, FLOAT) for s in specs)
     has_float = any(s.family == FLOAT for s in specs)
-    key = F.xxhash64(*[F.col(k) for k in slots])
     aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(~F.col("isnull")).alias("nn"),
-        F.approx_count_distinct(F.when(~F.col("isnull"), key), 0.01).alias("distinct"),
-        F.sum(value_hash(text)).cast(DEC0).alias("fp"),
+        "count(1) AS n",
+        "count_if(NOT isnull) AS nn",
+        f"approx_count_distinct(CASE WHEN NOT isnull THEN xxhash64({', '.join(slots)}) END, 0.01) AS distinct",
+        f"CAST(sum({value_hash_sql(text)}) AS DECIMAL(38,0)) AS fp",
     ]
-    for k in slots:
-        if k != "r":
-            aggs += [F.min(k).alias(f"min_{k}"), F.max(k).alias(f"max_{k}")]
+    aggs += [f"{f}({k}) AS {f}_{k}" for k in slots if k != "r" for f in ("min", "max")]
     if has_float:
-        uu = float_unscaled(F.col("r"), precision)
-        aggs += [F.min("raw").alias("fmin"), F.max("raw").alias("fmax"),
-                 F.count_if(F.col("r").isNotNull() & uu.isNull()).alias("inf_rows")]
+        aggs += ["min(raw) AS fmin", "max(raw) AS fmax",
+                 f"count_if(r IS NOT NULL AND {float_unscaled_sql('r', precision)} IS NULL) AS inf_rows"]
     else:
-        aggs += [F.lit(None).cast("double").alias("fmin"), F.lit(None).cast("double").alias("fmax"),
-                 F.lit(None).cast("long").alias("inf_rows")]
+        aggs += ["CAST(NULL AS DOUBLE) AS fmin", "CAST(NULL AS DOUBLE) AS fmax", "CAST(NULL AS BIGINT) AS inf_rows"]
     if numeric:
-        u = F.col("u") if "u" in slots else F.lit(None).cast(DEC0)
+        u = "u" if "u" in slots else "CAST(NULL AS DECIMAL(38,0))"
+        key = "CAST(u AS DOUBLE)" if "u" in slots else "CAST(NULL AS DOUBLE)"
         if has_float:
-            u = F.coalesce(u, float_unscaled(F.col("r"), precision))
-        med_key = F.coalesce(F.col("r"), F.col("u").cast("double")) if ("u" in slots and has_float) else (
-            F.col("r") if has_float else F.col("u").cast("double"))
-        aggs += [F.sum(u).cast(DEC0).alias("su"), F.percentile_approx(med_key, 0.5, 10000).alias("med")]
-    per_col = cells.groupBy("ord").agg(*aggs)
-    if not numeric:
-        per_col = per_col.withColumn("su", F.lit(None).cast(DEC0)).withColumn("med", F.lit(None).cast("double"))
-    median = by_column(
-        specs, lambda s: (s.family, s.scale),
-        lambda s: (F.col("med") / F.lit(float(10**s.scale)) if s.family == NUMBER else F.col("med")).try_cast(DEC10)
-        if s.family in (NUMBER, FLOAT) else F.lit(None).cast(DEC10),
-    )
-    per_col = per_col.withColumn("median_value", median.cast(DEC10))
+            u = f"coalesce({u}, {float_unscaled_sql('r', precision)})"
+            key = f"coalesce(r, {key})"
+        aggs += [f"CAST(sum({u}) AS DECIMAL(38,0)) AS su", f"percentile_approx({key}, 0.5, 10000) AS med"]
+    else:
+        aggs += ["CAST(NULL AS DECIMAL(38,0)) AS su", "CAST(NULL AS DOUBLE) AS med"]
+    per_col = cells.groupBy("ord").agg(*[F.expr(a) for a in aggs])
+
+    def median(s: ColumnSpec) -> str:
+        if s.family == NUMBER:
+            return f"try_cast(med / {float(10**s.scale)} AS DECIMAL(38,10))"
+        if s.family == FLOAT:
+            return "try_cast(med AS DECIMAL(38,10))"
+        return "CAST(NULL AS DECIMAL(38,10))"
+
+    per_col = per_col.selectExpr("*", f"{by_column_sql(specs, lambda s: (s.family, s.scale), median)} AS median_value")
     rows = descriptor_frame(spark, specs, precision).join(per_col, "ord", "left")
-    return finish_all(rows, specs, precision, spark)
+    return finish_all(materialize(rows, "column-totals"), specs, precision, spark)
 
 
 def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark: SparkSession) -> DataFrame:
@@ -213,74 +209,57 @@ def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark:
     fmin/fmax, su, inf_rows, fp) and median_value. Per-column parameters are data, so the plan
     does not grow with the number of column types.
     """
+    zone = session_zone(spark)
     slots = slots_of(specs)
-    fam, slot = F.col("family"), F.col("slot")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    nn = F.coalesce(F.col("nn"), F.lit(0)).cast("long")
-    distinct = F.coalesce(F.col("distinct"), F.lit(0)).cast("long")
-    zero = F.lit(0).cast(DEC10)
-    exact = fam.isin(NUMBER, FLOAT)
-
-    def extreme(which: str) -> Column:
+    exact = "family IN ('NUMBER', 'FLOAT')"
+
+    def extreme(which: str) -> str:
         parts = []
         if "u" in slots:
-            parts.append(F.when(slot == "u", plain_number_text(F.col(f"{which}_u"), F.col("scale"))))
+            parts.append(f"CASE WHEN slot = 'u' THEN {plain_number_text_sql(f'{which}_u', 'scale')} END")
         if "r" in slots:
-            parts.append(F.when(slot == "r", F.col("fmin" if which == "min" else "fmax").cast("string")))
+            parts.append(f"CASE WHEN slot = 'r' THEN CAST({'fmin' if which == 'min' else 'fmax'} AS STRING) END")
         for k in ("s", "b", "dt", "ntz", "ltz"):
             if k in slots:
-                parts.append(F.when(slot == k, slot_text(SLOT_SPECS[k], F.col(f"{which}_{k}"), precision, spark)))
-        t = F.coalesce(*parts) if len(parts) > 1 else (parts[0] if parts else F.lit(None).cast("string"))
-        return F.when(exact, F.when(F.col("nn") > 0, t).otherwise(F.lit("0"))).otherwise(
-            F.coalesce(single_line(t), F.lit("")))
+                parts.append(f"CASE WHEN slot = '{k}' THEN {slot_text_sql(k, f'{which}_{k}', precision, zone)} END")
+        t = f"coalesce({', '.join(parts)})" if len(parts) > 1 else (parts[0] if parts else "CAST(NULL AS STRING)")
+        return (f"CASE WHEN {exact} THEN (CASE WHEN nn > 0 THEN {t} ELSE '0' END) "
+                f"ELSE coalesce({single_line_sql(t)}, '') END")
 
-    def present(name: str, dtype: str) -> Column:
-        return (F.col(name) if name in rows.columns else F.lit(None)).cast(dtype).alias(name)
+    def present(name: str, sql_type: str) -> str:
+        return f"CAST({name if name in rows.columns else 'NULL'} AS {sql_type}) AS {name}"
 
-    base = rows.select(
+    base = rows.selectExpr(
         "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type", "family", "slot",
-        "scale", "places", n.alias("n"), nn.alias("nn"), distinct.alias("distinct"), (n - nn).alias("nulls"),
-        present("su", "decimal(38,0)"), present("inf_rows", "long"), present("median_value", "decimal(38,10)"),
-        present("fp", "decimal(38,0)"), present("fmin", "double"), present("fmax", "double"),
-        *[F.col(c) for c in rows.columns if c.startswith(("min_", "max_"))],
+        "scale", "places", "CAST(coalesce(n, 0) AS BIGINT) AS n", "CAST(coalesce(nn, 0) AS BIGINT) AS nn",
+        "CAST(coalesce(distinct, 0) AS BIGINT) AS distinct",
+        "CAST(coalesce(n, 0) - coalesce(nn, 0) AS BIGINT) AS nulls",
+        present("su", "DECIMAL(38,0)"), present("inf_rows", "BIGINT"), present("median_value", "DECIMAL(38,10)"),
+        present("fp", "DECIMAL(38,0)"), present("fmin", "DOUBLE"), present("fmax", "DOUBLE"),
+        *[c for c in rows.columns if c.startswith(("min_", "max_"))],
     )
-    base = base.select("*", extreme("min").alias("minimum_value"), extreme("max").alias("maximum_value"))
+    base = base.selectExpr("*", f"{extreme('min')} AS minimum_value", f"{extreme('max')} AS maximum_value")
     staged = add_exact_ratios(base, {
-        "distinct_ratio": (F.col("distinct"), F.col("n"), F.col("places")),
-        "null_ratio": (F.col("nulls"), F.col("n"), 10),
-        "mean": (F.col("su"), F.col("nn").cast(DEC0) * pow10(F.col("scale")), F.col("places")),
+        "distinct_ratio": ("distinct", "n", "places"),
+        "null_ratio": ("nulls", "n", 10),
+        "mean": ("su", f"CAST(nn AS DECIMAL(38,0)) * {pow10_sql('scale')}", "places"),
     })
-    nn, n = F.col("nn"), F.col("n")
-    average = (
-        F.when(~exact | (nn == 0), zero)
-        .when((fam == FLOAT) & (F.coalesce(F.col("inf_rows"), F.lit(0)) > 0), F.lit(None).cast(DEC10))
-        .otherwise(F.col("mean"))
-    )
-    median = F.when(~exact | (nn == 0), zero).otherwise(F.col("median_value"))
-    return staged.select(
+    zero = "CAST(0 AS DECIMAL(38,10))"
+    return staged.selectExpr(
         "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type",
         "minimum_value", "maximum_value",
-        average.cast(DEC10).alias("average_value"),
-        median.cast(DEC10).alias("median_value"),
-        n.alias("total_tbl_row_count"),
-        F.col("distinct").alias("distinct_values_count"),
-        F.when(n == 0, zero).otherwise(F.col("distinct_ratio")).cast(DEC10).alias("distinct_values_percent"),
-        F.col("nulls").alias("null_count"),
-        F.when(n == 0, zero).otherwise(F.col("null_ratio")).cast(DEC10).alias("null_count_percent"),
-        F.when(n == 0, F.lit("0")).otherwise(F.col("fp").cast("string")).alias("hash_agg"),
+        f"CAST(CASE WHEN NOT ({exact}) OR nn = 0 THEN {zero} WHEN family = 'FLOAT' AND coalesce(inf_rows, 0) > 0 "
+        f"THEN NULL ELSE mean END AS DECIMAL(38,10)) AS average_value",
+        f"CAST(CASE WHEN NOT ({exact}) OR nn = 0 THEN {zero} ELSE median_value END AS DECIMAL(38,10)) AS median_value",
+        "n AS total_tbl_row_count",
+        "distinct AS distinct_values_count",
+        f"CAST(CASE WHEN n = 0 THEN {zero} ELSE distinct_ratio END AS DECIMAL(38,10)) AS distinct_values_percent",
+        "nulls AS null_count",
+        f"CAST(CASE WHEN n = 0 THEN {zero} ELSE null_ratio END AS DECIMAL(38,10)) AS null_count_percent",
+        "CASE WHEN n = 0 THEN '0' ELSE CAST(fp AS STRING) END AS hash_agg",
     )
 
 
-# A representative descriptor per text-like slot, for `slot_text`.
-SLOT_SPECS = {
-    "s": ColumnSpec("_", "_", 0, T.StringType(), "TEXT"),
-    "b": ColumnSpec("_", "_", 0, T.BooleanType(), "BOOLEAN"),
-    "dt": ColumnSpec("_", "_", 0, T.DateType(), "DATE"),
-    "ntz": ColumnSpec("_", "_", 0, T.TimestampNTZType(), "TIMESTAMP_NTZ"),
-    "ltz": ColumnSpec("_", "_", 0, T.TimestampType(), "TIMESTAMP_LTZ"),
-}
-
-
 def strip_where(table_filter: str | None) -> str | None:
     """The predicate of a row filter: NULL or blank means none; a leading WHERE is dropped."""
     if table_filter is None or not table_filter.strip():

@@ -39,8 +39,8 @@ def run_info(store: DataFrame, run_id: int) -> DataFrame:
     ]
     summary = summarize_comparison(compare_columns(_run(store, run_id)), extra=extra)
     qa_path = F.concat(F.col("qa_db"), F.lit("."), F.col("qa_schema"), F.lit("."), F.col("qa_table"))
-    qa_stamp = utc_timestamp_text(F.col("qa_profile_timestamp"), spark)
-    prod_stamp = utc_timestamp_text(F.col("prod_profile_timestamp"), spark)
+    qa_stamp = utc_timestamp_text("qa_profile_timestamp", spark)
+    prod_stamp = utc_timestamp_text("prod_profile_timestamp", spark)
     def row(attribute, value, stamp):
         return F.struct(F.lit(attribute).alias("attribute"), value.cast("string").alias("value"),
                         stamp.alias("date_profiled"))

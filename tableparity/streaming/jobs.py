@@ -99,7 +99,7 @@ def stream_daily_reconcile(spark: SparkSession, folder: str, work: str | None =
         s = table_stream(spark, folder, name)
         fee = F.round(F.col("fee_amount").cast("decimal(38,10)"), 2).cast("decimal(38,2)")
         return s.select("ship_date", F.lit(flag).alias("is_prod"), fee.alias("fee"),
-                        value_hash(F.col("shipment_id").cast("string")).alias("h"))
+                        value_hash("CAST(shipment_id AS STRING)").alias("h"))
 
     both = side("freight_prod", 1).unionByName(side("freight_qa", 0))
     prod, qa = F.col("is_prod") == 1, F.col("is_prod") == 0

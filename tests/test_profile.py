@@ -139,6 +139,6 @@ def test_normalize_floats(spark):
     from tableparity.functions.values import normalize_float
 
     df = spark.createDataFrame([(1.005,), (float("nan"),), (-0.0,), (float("inf"),), (None,), (2.25,)], "x double")
-    out = [r.y for r in df.select(normalize_float(F.col("x"), 2).alias("y")).collect()]
+    out = [r.y for r in df.select(normalize_float("x", 2).alias("y")).collect()]
     assert out[0] == 1.01 and out[1] == 0.0 and math.copysign(1, out[2]) == 1.0
     assert out[3] == float("inf") and out[4] is None and out[5] == 2.25
