@@ -134,3 +134,8 @@ def prod_money_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def prod_sampled_counts(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
     df = _prod(spark, folder)
     return approx.sampled_counts(df, schema_columns(df), fraction)
+
+
+def freight_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shared column, the values whose row counts differ between PROD and QA freight."""
+    return reconcile.value_drift(_prod(spark, folder), _qa(spark, folder), PRECISION)

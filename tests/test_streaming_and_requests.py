@@ -105,3 +105,31 @@ def test_requests_resume_to_the_same_outcome(spark):
         sorted(tuple(r) for r in whole_store.read().select(keep).collect())
     counts = store.read().groupBy("run_id", "column_name").count().collect()
     assert all(r["count"] == 1 for r in counts)
+
+
+def test_value_drift_matches_brute_force(spark):
+    from collections import Counter
+
+    from tableparity.operators.reconcile import value_drift
+
+    prod_rows = [(1, 1.0004, "a"), (2, float("nan"), "b"), (2, None, "b"), (3, 2.5, None)]
+    qa_rows = [(1, 1.0001, "a"), (2, 0.0, "b"), (3, 2.5, None), (3, 2.5, "c")]
+    prod = spark.createDataFrame(prod_rows, "k int, x double, t string")
+    qa = spark.createDataFrame(qa_rows, "k bigint, x double, t string")
+    got = {(r.column_name, r.value): (r.prod_rows, r.qa_rows) for r in value_drift(prod, qa).collect()}
+
+    def text(name, v):
+        if v is None:
+            return None
+        if name == "X":
+            return f"{round(0.0 if v != v else v, 3):.3f}"
+        return str(v)
+
+    expected = {}
+    for i, name in enumerate(["K", "X", "T"]):
+        p = Counter(text(name, r[i]) for r in prod_rows)
+        q = Counter(text(name, r[i]) for r in qa_rows)
+        for value in set(p) | set(q):
+            if p[value] != q[value]:
+                expected[(name, value)] = (p[value], q[value])
+    assert got == expected
