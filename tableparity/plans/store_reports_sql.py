@@ -186,3 +186,54 @@ shared AS (
 SELECT t.run_id, t.side, t.n_tables, coalesce(s.shared_columns, 0)::BIGINT AS shared_columns
 FROM tables t LEFT JOIN shared s USING (run_id, side) WHERE t.n_tables > 1
 """
+
+RUN_SCORE_HISTORY_SQL = _PAIRS + """
+SELECT job_name, qa_schema_name, prod_table_name, run_id, percent_passed,
+  lag(percent_passed) OVER w AS previous_percent_passed,
+  round(percent_passed - lag(percent_passed) OVER w, 6) AS change
+FROM summary WHERE prod_table_name IS NOT NULL
+WINDOW w AS (PARTITION BY job_name, qa_schema_name, prod_table_name ORDER BY run_id)
+"""
+
+WORST_TABLES_SQL = _PAIRS + """
+, per_table AS (
+  SELECT prod_table_name, count(DISTINCT CASE WHEN num_measures_failed > 0 THEN run_id END) AS failing_runs,
+    count(DISTINCT run_id) AS total_runs
+  FROM summary WHERE prod_table_name IS NOT NULL GROUP BY prod_table_name
+)
+SELECT prod_table_name, failing_runs, total_runs,
+  CAST(row_number() OVER (ORDER BY failing_runs DESC, prod_table_name) AS INTEGER) AS rank
+FROM per_table QUALIFY rank <= 10
+"""
+
+COLUMN_MEASURE_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM data_profile WHERE table_database <> 'QA_DB' AND total_tbl_row_count IS NOT NULL),
+k AS (
+  SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY table_schema, table_name, column_name, run_id
+                                              ORDER BY update_ts DESC NULLS LAST) = 1
+)
+SELECT table_schema, table_name, column_name, run_id, total_tbl_row_count, distinct_values_count, null_count_percent,
+  lag(total_tbl_row_count) OVER w AS prev_row_count,
+  total_tbl_row_count - lag(total_tbl_row_count) OVER w AS row_count_change,
+  null_count_percent - lag(null_count_percent) OVER w AS null_ratio_change
+FROM k WINDOW w AS (PARTITION BY table_schema, table_name, column_name ORDER BY run_id)
+"""
+
+FILTER_PRECISION_MISMATCH_SQL = """
+WITH s AS (
+  SELECT run_id, table_database = 'QA_DB' AS is_qa, coalesce(table_filter, '') AS f,
+    coalesce(CAST(float_precision AS VARCHAR), 'NULL') AS p
+  FROM data_profile WHERE table_database IS NOT NULL
+),
+g AS (
+  SELECT run_id,
+    array_to_string(list_sort(list(DISTINCT f) FILTER (WHERE is_qa)), ',') AS qa_filters,
+    array_to_string(list_sort(list(DISTINCT f) FILTER (WHERE NOT is_qa)), ',') AS prod_filters,
+    array_to_string(list_sort(list(DISTINCT p) FILTER (WHERE is_qa)), ',') AS qa_precisions,
+    array_to_string(list_sort(list(DISTINCT p) FILTER (WHERE NOT is_qa)), ',') AS prod_precisions,
+    count(*) FILTER (WHERE is_qa) AS nq, count(*) FILTER (WHERE NOT is_qa) AS np
+  FROM s GROUP BY run_id
+)
+SELECT run_id, qa_filters, prod_filters, qa_precisions, prod_precisions FROM g
+WHERE nq > 0 AND np > 0 AND (qa_filters <> prod_filters OR qa_precisions <> prod_precisions)
+"""

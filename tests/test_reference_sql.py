@@ -39,6 +39,12 @@ CASES = [
     (catalog_jobs.column_catalog, catalog_sql.COLUMN_CATALOG_SQL),
     (catalog_jobs.excluded_columns, catalog_sql.EXCLUDED_COLUMNS_SQL),
     (catalog_jobs.resolve_table_paths, catalog_sql.RESOLVE_TABLE_PATHS_SQL),
+    (catalog_jobs.catalog_schema_drift, catalog_sql.CATALOG_SCHEMA_DRIFT_SQL),
+    (catalog_jobs.resolve_run_ids, catalog_sql.RESOLVE_RUN_IDS_SQL),
+    (store_reports.run_score_history, sql.RUN_SCORE_HISTORY_SQL),
+    (store_reports.worst_tables, sql.WORST_TABLES_SQL),
+    (store_reports.column_measure_history, sql.COLUMN_MEASURE_HISTORY_SQL),
+    (store_reports.filter_precision_mismatch, sql.FILTER_PRECISION_MISMATCH_SQL),
 ]
 
 
