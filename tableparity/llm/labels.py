@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,20 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(ids), "doc_id").select("text", "label")
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
+
+
+def fit_line(margin: np.ndarray, label: np.ndarray, ridge: float = 1.0) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from margins to labels; the ridge keeps separable samples finite."""
+    unit = float(np.abs(margin).mean()) or 1.0
+    x = np.column_stack([margin / unit, np.ones_like(margin)])
+    w = np.zeros(2)
+    for _ in range(50):
+        p = sigmoid(x @ w)
+        hess = (x * (p * (1 - p))[:, None]).T @ x + np.diag([ridge, 1e-3])
+        step = np.linalg.solve(hess, x.T @ (label - p) - np.array([ridge, 1e-3]) * w)
+        w = w + step / max(1.0, float(np.abs(step).max()))
+    return max(float(w[0]), 1e-3) / unit, float(w[1])

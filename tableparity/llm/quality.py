@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableparity.llm.labels import training_texts
+from tableparity.llm.labels import fit_line, sigmoid, training_texts
 
 #: Labelled texts, and as many unlabelled ones, that a model is fitted on at most.
 SAMPLE = 20_000
@@ -64,10 +64,6 @@ def features(texts: list[str]) -> np.ndarray:
     return out
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
-
-
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model over standardised features, and the line that turns its output into a probability."""
@@ -83,7 +79,7 @@ class QualityModel:
         return (x - self.mean) / self.scale @ self.weights + self.bias
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return _sigmoid(self.slope * self.margins(features(texts)) + self.offset)
+        return sigmoid(self.slope * self.margins(features(texts)) + self.offset)
 
 
 def fit_non_negative_risk(
@@ -95,7 +91,7 @@ def fit_non_negative_risk(
     good, web = (np.hstack([x, np.ones((len(x), 1))]).astype(np.float32) for x in (good, web))
     for step in range(1, steps + 1):
         now = w.astype(np.float32)
-        p, u = _sigmoid(good @ now), _sigmoid(web @ now)
+        p, u = sigmoid(good @ now), sigmoid(web @ now)
         # The sigmoid loss of calling x good is 1 - s(x), of calling it bad s(x); both have slope s(1 - s).
         slope_good, slope_web = (p * (1 - p)) @ good / len(good), (u * (1 - u)) @ web / len(web)
         bad_risk = u.mean() - prior * p.mean()
@@ -107,34 +103,21 @@ def fit_non_negative_risk(
     return w[:-1], float(w[-1])
 
 
-def fit_line(margin: np.ndarray, label: np.ndarray, ridge: float = 1.0) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from margins to labels; the ridge keeps separable samples finite."""
-    unit = float(np.abs(margin).mean()) or 1.0
-    x = np.column_stack([margin / unit, np.ones_like(margin)])
-    w = np.zeros(2)
-    for _ in range(50):
-        p = _sigmoid(x @ w)
-        hess = (x * (p * (1 - p))[:, None]).T @ x + np.diag([ridge, 1e-3])
-        step = np.linalg.solve(hess, x.T @ (label - p) - np.array([ridge, 1e-3]) * w)
-        w = w + step / max(1.0, float(np.abs(step).max()))
-    return max(float(w[0]), 1e-3) / unit, float(w[1])
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit on at most `sample` labelled texts outside the held-out fold and as many unlabelled ones.
 
     The prior is the share of good texts among the labelled ones. Without labels of both kinds the
     model scores every text alike.
     """
-    marked = training_texts(docs, labels, "quality", sample).toPandas()
+    marked = training_texts(docs, labels, "quality", sample).select("label", _features_of("text").alias("x")).collect()
     web = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     chosen = web.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample).distinct()
     plain = web.join(F.broadcast(chosen), "doc_id").select(_features_of("text").alias("x"))
-    label = marked["label"].to_numpy(float) if len(marked) else np.zeros(0)
+    label = np.array([row.label for row in marked], float)
     if not 0 < label.sum() < len(label):
         flat = np.zeros(WIDTH)
         return QualityModel(flat, flat + 1, flat, 0.0, 1.0, 0.0)
-    x = features(list(marked["text"]))
+    x = np.array([np.frombuffer(row.x, np.float32) for row in marked])
     u = np.array([np.frombuffer(row.x, np.float32) for row in plain.toLocalIterator()] or [x[0]])
     mean, scale = u.mean(0), u.std(0) + 1e-2
     prior = float(label.mean())

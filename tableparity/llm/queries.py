@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableparity.llm import mixing, packing, pii, quality, simhash
+from tableparity.llm import fuzzyhash, mixing, packing, passages, pii, quality, simhash, topk, toxicity, wordpiece
 from tableparity.llm.labels import held_out
 from tableparity.session import materialize
 
 #: A document passes as good from this score on.
 GOOD_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "byte_bpe_50k.tiktoken"
 #: Ends each document in a packed sequence.
 END_ID = 2
 
@@ -66,3 +70,48 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.pack(_table(spark, folder, "documents"), packing.tokenizer_file(TOKENIZER), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, disguised words restored."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word pieces in each document."""
+    pieces = wordpiece.read_ranks(packing.tokenizer_file(PIECES))
+    return _table(spark, folder, "documents").select("doc_id", wordpiece.token_count(pieces).alias("n_tokens"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with earlier ones, exactly or nearly."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, components in 256ths."""
+    vectors = _table(spark, folder, "embeddings").where(topk.usable("embedding")).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return topk.top_products(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def _compare_edits(pairs: Iterator[tuple[int, str, str]]) -> Iterator[tuple]:
+    last_text, last_print = None, ""
+    for doc_id, text, following in pairs:
+        own = last_print if text is last_text else fuzzyhash.fingerprint(text)
+        last_text, last_print = following, fuzzyhash.fingerprint(following)
+        edited = fuzzyhash.replace_second_half(text, following)
+        edited_print = fuzzyhash.fingerprint(edited)
+        digest = hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest()
+        yield (doc_id, len(text), digest, own, edited_print, fuzzyhash.likeness(own, edited_print), fuzzyhash.likeness(own, last_print))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint beside that of its text with the second half taken from the next document."""
+    return fuzzyhash.with_next_text(
+        _table(spark, folder, "documents"), _compare_edits,
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double")
