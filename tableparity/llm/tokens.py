@@ -16,7 +16,7 @@ from collections.abc import Callable
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words that each of a worker's tables holds before it starts afresh, and the longest word it keeps.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 300_000
 TABLE_LENGTH = 64
 
 #: Characters that Python's split() drops but tokenizers keep.
