@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tableparity.functions.values import dec_sql
 
-MAX_SCALE = 10
+# The largest power needed: from 38 places down to the 10 of a stored measure.
+MAX_POWER = 28
 
 
 def pow10_sql(scale: int | str) -> str:
-    """10**scale as decimal(38,0), for a literal or a per-row scale expression from 0 to 10."""
+    """10**scale as decimal(38,0), for a literal or a per-row expression from 0 to 28."""
     if isinstance(scale, int):
         return dec_sql(10**scale)
-    powers = ", ".join(dec_sql(10**i) for i in range(MAX_SCALE + 1))
+    powers = ", ".join(dec_sql(10**i) for i in range(MAX_POWER + 1))
     return f"element_at(array({powers}), ({scale}) + 1)"
 
 
@@ -62,11 +63,21 @@ def _steps_sql(a: str, d: str) -> str:
     )
 
 
-def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[str, str, int | str]]) -> DataFrame:
-    """Add one decimal(38,10) column per entry `name: (num, den, scale)` (SQL expressions).
+def unscaled_ratio(unscaled: str, count: str, scale: int | str, places: int | str) -> tuple[str, str, int | str, str]:
+    """The ratio unscaled / 10**scale / count to `places` places, for `add_exact_ratios`.
+
+    Powers of ten are cancelled first, so that wide numbers do not overflow on the way.
+    """
+    down, up = f"greatest(({scale}) - ({places}), 0)", f"greatest(({places}) - ({scale}), 0)"
+    return unscaled, f"try_multiply(CAST({count} AS DECIMAL(38,0)), {pow10_sql(down)})", places, up
+
+
+def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple]) -> DataFrame:
+    """Add one decimal(38,10) column per entry `name: (num, den, scale)` or `(num, den, scale, power)`.
 
     Each is num / den rounded half away from zero to `scale` places (0..10, a literal or a
-    per-row expression), exactly. `num` and `den` are integral; the result is NULL where `den`
+    per-row expression), exactly; all are SQL expressions. With `power`, `num` is already the numerator times
+    10**(scale - power). `num` and `den` are integral; the result is NULL where `den`
     is NULL, zero or negative, or where it does not fit.
     """
     if not ratios:
@@ -75,12 +86,19 @@ def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[str, str, int | str]
     pre = [f"__xr{i}_" for i in range(len(names))]
     first = []
     for p, name in zip(pre, names):
-        num, den, scale = ratios[name]
-        first.append(f"try_multiply(CAST({num} AS DECIMAL(38,0)), {pow10_sql(scale)}) AS {p}t")
+        num, den, scale, *power = ratios[name]
+        first.append(f"try_multiply(CAST({num} AS DECIMAL(38,0)), {pow10_sql(power[0] if power else scale)}) AS {p}t")
         first.append(f"CASE WHEN ({den}) > 0 THEN CAST({den} AS DECIMAL(38,0)) END AS {p}d")
     staged = df.selectExpr("*", *first)
-    # A close quotient from Spark's decimal division; it may be off by one.
-    staged = staged.selectExpr("*", *[f"CAST(try_divide({p}t, {p}d) AS DECIMAL(38,0)) AS {p}q" for p in pre])
+    # Spark's decimal division has room for 32 digits before the point, so the numerator is divided in two
+    # parts, the last nine digits apart. The quotient is close; it may be off by one.
+    digits = "lpad(CAST(abs({p}t) AS STRING), 38, '0')"
+    part = "CAST(concat(CASE WHEN {p}t < 0 THEN '-' ELSE '' END, substr(" + digits + ", {cut})) AS DECIMAL(38,0)) AS {p}{name}"
+    staged = staged.selectExpr("*", *[part.format(p=p, cut=cut, name=name) for p in pre for name, cut in (("h", "1, 29"), ("l", "30, 9"))])
+    staged = staged.selectExpr("*", *[f"CAST(try_divide({p}h, {p}d) AS DECIMAL(38,0)) AS {p}g" for p in pre])
+    billion = dec_sql(10**9)
+    staged = staged.selectExpr("*", *[
+        f"{p}g * {billion} + CAST(try_divide(({p}h - {p}g * {p}d) * {billion} + {p}l, {p}d) AS DECIMAL(38,0)) AS {p}q" for p in pre])
     staged = staged.selectExpr("*", *[f"{p}t - {p}q * {p}d AS {p}m" for p in pre])
     staged = staged.selectExpr("*", *[e for p in pre for e in (
         f"{p}m * {dec_sql(2)} + {p}d AS {p}up", f"{p}d - {p}m * {dec_sql(2)} AS {p}dn")])
@@ -90,4 +108,4 @@ def add_exact_ratios(df: DataFrame, ratios: dict[str, tuple[str, str, int | str]
     staged = staged.selectExpr("*", *[
         f"try_cast({point_text_sql(p + 'r', ratios[name][2])} AS DECIMAL(38,10)) AS `{name}`"
         for p, name in zip(pre, names)])
-    return staged.drop(*[p + s for p in pre for s in ("t", "d", "q", "m", "up", "dn", "r")])
+    return staged.drop(*[p + s for p in pre for s in ("t", "d", "h", "l", "g", "q", "m", "up", "dn", "r")])

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_TEXT = "yyyy-MM-dd"
 DEFAULT_PRECISION = 3
+# A distinct-count sketch keeps 2**14 hashes: exact below that, then within about 1%.
+DISTINCT_LOG2 = 14
 UTC_ZONES = ("UTC", "Etc/UTC", "Z", "+00:00", "GMT")
 
 
@@ -39,9 +41,13 @@ def float_unscaled_sql(r: str, precision: int) -> str:
 
 
 def exact_unscaled_sql(x: str, dtype: T.DataType) -> str:
-    """An exact number (integer or decimal) times 10**scale as decimal(38,0)."""
+    """An exact number (integer or decimal) times 10**scale as decimal(38,0), which holds any of them."""
     if isinstance(dtype, T.DecimalType) and dtype.scale > 0:
-        return f"CAST(try_multiply({x}, {dec_sql(10**dtype.scale)}) AS DECIMAL(38,0))"
+        s = dtype.scale
+        if dtype.precision + s + 2 <= 38:
+            return f"CAST({x} * CAST('{10**s}' AS DECIMAL({s + 1},0)) AS DECIMAL(38,0))"
+        # A product of wide decimals would drop digits, so the point is taken out of the plain text instead.
+        return f"CAST(replace(replace(format_number({x}, {s}), ',', ''), '.', '') AS DECIMAL(38,0))"
     return f"CAST({x} AS DECIMAL(38,0))"
 
 
@@ -72,6 +78,11 @@ def value_hash_sql(text: str) -> str:
     return f"CAST(conv(substring(md5({marked}), 1, 15), 16, 10) AS DECIMAL(38,0))"
 
 
+def distinct_estimate_sql(value: str) -> str:
+    """Estimated number of distinct non-NULL values, in any order of rows; exact for a few thousand values."""
+    return f"theta_sketch_estimate(theta_sketch_agg(xxhash64({value}), {DISTINCT_LOG2}) FILTER (WHERE {value} IS NOT NULL))"
+
+
 def normalize_float(x: str, precision: int = DEFAULT_PRECISION) -> Column:
     return F.expr(normalize_float_sql(x, precision))
 

@@ -1,6 +1,6 @@
 """Approximate measures for very large tables: one pass, bounded memory, no shuffle of rows.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantile summaries are mergeable sketches, so
+Theta sketches for distinct counts and Greenwald-Khanna quantile summaries are mergeable sketches, so
 they aggregate partially in every task like a sum does. Values are taken in the profiler's forms
 (normalized floats), so an estimate is comparable with the exact measure it stands in for.
 """
@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableparity.functions.values import DEFAULT_PRECISION, normalize_float_sql, q
-from tableparity.operators.cells import slots_of, stack_cells
+from tableparity.functions.values import DEFAULT_PRECISION, distinct_estimate_sql, normalize_float_sql, q
+from tableparity.operators.cells import value_counts
 from tableparity.operators.measures import per_column
 from tableparity.sources.columns import FLOAT, NUMBER, ColumnSpec
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
 # Rank error bound of the quantile summaries: n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -31,21 +29,15 @@ def _value_sql(spec: ColumnSpec, precision: int) -> str:
     return x
 
 
-def approx_distinct(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION,
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Estimated distinct non-NULL values per column (floats normalized), order-independent.
 
-    Cells of all columns are stacked and each column keeps one sketch of its hashed values, so a
-    task holds one sketch per column and only sketches are shuffled.
+    One global aggregate holds a sketch per column, so a task sends on its sketches and no rows.
     """
-    slots = slots_of(specs)
-    cells = stack_cells(df, specs, precision)
-    key = f"CASE WHEN NOT isnull THEN xxhash64({', '.join(slots)}) END"
-    per_ord = cells.groupBy("ord").agg(F.expr(f"approx_count_distinct({key}, {rsd}) AS approx_distinct"))
-    desc = df.sparkSession.createDataFrame([(s.ordinal, s.column_name, s.ordinal) for s in specs],
-                                           "ord int, column_name string, ordinal_position long")
-    return desc.join(per_ord, "ord", "left").selectExpr(
-        "column_name", "ordinal_position", "coalesce(approx_distinct, 0) AS approx_distinct")
+    aggs = ["1 AS __one"] + [f"{distinct_estimate_sql(_value_sql(s, precision))} AS __d{s.ordinal}" for s in specs]
+    wide = df.agg(*[F.expr(a) for a in aggs])
+    return per_column(wide, specs, {"approx_distinct": lambda s: f"CAST(coalesce(__d{s.ordinal}, 0) AS BIGINT)"},
+                      "column_name string, ordinal_position long, approx_distinct long")
 
 
 def approx_medians(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION,
@@ -64,7 +56,7 @@ def approx_medians(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFA
 def grouped_quantiles(df: DataFrame, group: str, columns: list[str], quantiles: list[float] = QUANTILES,
                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of each column per group (NULL and NaN skipped; NULL groups kept)."""
-    qs = f"array({', '.join(str(x) for x in quantiles)})"
+    qs = f"array({', '.join(f'CAST({x} AS DOUBLE)' for x in quantiles)})"
     aggs = [
         F.expr(f"percentile_approx(CASE WHEN NOT isnan(CAST({q(c)} AS DOUBLE)) THEN CAST({q(c)} AS DOUBLE) END, "
                f"{qs}, {accuracy}) AS __q_{c}")
@@ -86,22 +78,22 @@ def sampled_counts(df: DataFrame, specs: list[ColumnSpec], fraction: float, seed
                    precision: int = DEFAULT_PRECISION) -> DataFrame:
     """A quick first look: row, NULL and distinct counts of a Bernoulli sample, scaled to the table.
 
-    Row and NULL counts scale by 1/fraction (unbiased). Distinct counts are not linear in the
-    sample, so the sampled distinct count is scaled with the first-order estimate
-    d_table = d_sample * n_table / n_sample capped by the estimated row count; treat it as rough.
+    Row and NULL counts scale by 1/fraction (unbiased). Values seen several times in the sample are
+    taken as seen in full; only those seen once stand for others that the sample missed, and scale.
     """
     sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    scale = 1.0 / fraction
-    aggs = ["count(1) AS __n"]
-    for s in specs:
-        aggs += [f"count_if({q(s.field)} IS NULL) AS __z{s.ordinal}",
-                 f"approx_count_distinct({_value_sql(s, precision)}, {DISTINCT_RSD}) AS __d{s.ordinal}"]
-    wide = sample.agg(*[F.expr(a) for a in aggs])
-    return per_column(wide, specs, {
-        "sample_rows": lambda s: "__n",
-        "est_row_count": lambda s: f"CAST(round(__n * {scale}) AS BIGINT)",
-        "est_null_count": lambda s: f"CAST(round(__z{s.ordinal} * {scale}) AS BIGINT)",
-        "sample_distinct": lambda s: f"__d{s.ordinal}",
-        "est_distinct_count": lambda s: f"CAST(least(round(__d{s.ordinal} * {scale}), round(__n * {scale})) AS BIGINT)",
-        "sample_fraction": lambda s: f"CAST({fraction} AS DOUBLE)",
-    }, "column_name string")
+    counted = value_counts(sample, specs, precision)
+    per_ord = counted.groupBy("ord").agg(
+        F.sum("cnt").alias("n"), F.expr("sum(CASE WHEN isnull THEN cnt ELSE 0 END)").alias("z"),
+        F.expr("count_if(NOT isnull)").alias("d"), F.expr("count_if(NOT isnull AND cnt = 1)").alias("once"),
+    )
+    desc = df.sparkSession.createDataFrame([(s.ordinal, s.column_name) for s in specs], "ord int, column_name string")
+    whole = lambda x: F.round(F.coalesce(x, F.lit(0)) / fraction).cast("long")
+    return desc.join(per_ord, "ord", "left").select(
+        "column_name", F.col("ord").cast("long").alias("ordinal_position"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("sample_rows"),
+        whole(F.col("n")).alias("est_row_count"), whole(F.col("z")).alias("est_null_count"),
+        F.coalesce("d", F.lit(0)).alias("sample_distinct"),
+        (F.coalesce(F.col("d") - F.col("once"), F.lit(0)) + whole(F.col("once"))).alias("est_distinct_count"),
+        F.lit(float(fraction)).alias("sample_fraction"),
+    )

@@ -84,13 +84,13 @@ def check(qa: Column, prod: Column, sentinel=None) -> Column:
 def pct_variance(qa: Column, prod: Column) -> Column:
     """100 - 100 * qa / prod on values rounded to 6 places, itself rounded to 6.
 
-    0 when PROD is 0; NULL when either side is NULL. Variances inform and never fail a check.
+    0 when PROD is 0, whatever QA is; else NULL when either side is NULL. Variances inform and never fail a check.
     """
     q = F.round(qa.cast("decimal(38,10)"), 6).cast("double")
     p = F.round(prod.cast("decimal(38,10)"), 6).cast("double")
     return (
-        F.when(q.isNull() | p.isNull(), F.lit(None).cast("double"))
-        .when(p == 0, F.lit(0.0))
+        F.when(p == 0, F.lit(0.0))
+        .when(q.isNull() | p.isNull(), F.lit(None).cast("double"))
         .otherwise(F.round(F.lit(100.0) - F.lit(100.0) * q / p, 6))
     )
 

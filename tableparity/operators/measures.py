@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableparity.functions.exact import add_exact_ratios, plain_number_text_sql, pow10_sql
+from tableparity.functions.exact import add_exact_ratios, plain_number_text_sql, unscaled_ratio
 from tableparity.functions.values import (
     DEFAULT_PRECISION,
     exact_unscaled_sql,
@@ -159,7 +159,7 @@ def averages(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PR
             aggs.append(f"count_if({x} IS NOT NULL AND {u} IS NULL) AS __inf{s.ordinal}")
         else:
             continue
-        aggs += [f"sum({u}) AS __s{s.ordinal}", f"count({x}) AS __c{s.ordinal}"]
+        aggs += [f"try_sum({u}) AS __s{s.ordinal}", f"count({x}) AS __c{s.ordinal}"]
     wide = _agg(df, aggs)
     exact = [s for s in specs if s.family != OTHER]
 
@@ -172,7 +172,7 @@ def averages(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PR
         "inf": lambda s: f"CAST(__inf{s.ordinal} AS BIGINT)",
     }, "column_name string, ordinal_position long, family string, scale int, places int, su decimal(38,0), "
        "nn long, inf long")
-    out = add_exact_ratios(rows, {"mean": ("su", f"CAST(nn AS DECIMAL(38,0)) * {pow10_sql('scale')}", "places")})
+    out = add_exact_ratios(rows, {"mean": unscaled_ratio("su", "nn", "scale", "places")})
     out = out.selectExpr("column_name", "CAST(CASE WHEN nn = 0 THEN 0 WHEN inf > 0 THEN NULL ELSE mean END "
                                         "AS DECIMAL(38,10)) AS average_value")
     others = [s for s in specs if s.family == OTHER]

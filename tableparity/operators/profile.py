@@ -25,18 +25,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableparity.functions.exact import add_exact_ratios, plain_number_text_sql, pow10_sql
+from tableparity.functions.exact import add_exact_ratios, plain_number_text_sql, unscaled_ratio
 from tableparity.functions.values import (
     DATE_TEXT,
     DEFAULT_PRECISION,
     TIMESTAMP_TEXT,
+    distinct_estimate_sql,
     float_unscaled_sql,
+    q,
     session_zone,
     single_line_sql,
     utc_timestamp_text_sql,
     value_hash_sql,
 )
-from tableparity.operators.cells import slot_value_sql, slots_of, stack_cells, value_counts
+from tableparity.operators.cells import SLOT_SQL_TYPES, slot_value_sql, slots_of, value_counts
 from tableparity.operators.median import medians_from_counts
 from tableparity.schema import DEC10, PROFILE_COLUMNS, conform
 from tableparity.session import materialize
@@ -127,7 +129,7 @@ def column_aggregates(df: DataFrame, specs: list[ColumnSpec], precision: int, vc
         aggs += ["min(raw_min) AS fmin", "max(raw_max) AS fmax",
                  "sum(CASE WHEN r IS NOT NULL AND uu IS NULL THEN cnt END) AS inf_rows"]
     if has_numeric:
-        aggs.append("sum(uu * cnt) AS su")
+        aggs.append("try_sum(try_multiply(uu, CAST(cnt AS DECIMAL(38,0)))) AS su")
     return vc.selectExpr(*cols).groupBy("ord").agg(*[F.expr(a) for a in aggs])
 
 
@@ -155,49 +157,40 @@ def measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAUL
 
 def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Like `measure_rows`, in one scan with no shuffle of rows: distinct counts and medians are
-    sketch estimates (HyperLogLog++ and quantile summaries), every other measure is exact.
+    sketch estimates (theta sketches and quantile summaries), every other measure is exact.
 
-    Cells are aggregated per column with map-side combining, so only one partial aggregate per
-    task and column is shuffled; each column carries one distinct-count sketch.
+    All measures of all columns are one global aggregate, so each task sends on a single row.
     """
     spark = df.sparkSession
     zone = session_zone(spark)
     slots = slots_of(specs)
-    cells = stack_cells(df, specs, precision)
-    text = by_column_sql(specs, lambda s: (s.slot, s.scale), lambda s: slot_text_sql(s.slot, s.slot, precision, zone, s.scale))
-    numeric = any(s.family in (NUMBER, FLOAT) for s in specs)
-    has_float = any(s.family == FLOAT for s in specs)
-    aggs = [
-        "count(1) AS n",
-        "count_if(NOT isnull) AS nn",
-        f"approx_count_distinct(CASE WHEN NOT isnull THEN xxhash64({', '.join(slots)}) END, 0.01) AS distinct",
-        f"CAST(sum({value_hash_sql(text)}) AS DECIMAL(38,0)) AS fp",
-    ]
-    aggs += [f"{f}({k}) AS {f}_{k}" for k in slots if k != "r" for f in ("min", "max")]
-    if has_float:
-        aggs += ["min(raw) AS fmin", "max(raw) AS fmax",
-                 f"count_if(r IS NOT NULL AND {float_unscaled_sql('r', precision)} IS NULL) AS inf_rows"]
-    else:
-        aggs += ["CAST(NULL AS DOUBLE) AS fmin", "CAST(NULL AS DOUBLE) AS fmax", "CAST(NULL AS BIGINT) AS inf_rows"]
-    if numeric:
-        u = "u" if "u" in slots else "CAST(NULL AS DECIMAL(38,0))"
-        key = "CAST(u AS DOUBLE)" if "u" in slots else "CAST(NULL AS DOUBLE)"
-        if has_float:
-            u = f"coalesce({u}, {float_unscaled_sql('r', precision)})"
-            key = f"coalesce(r, {key})"
-        aggs += [f"CAST(sum({u}) AS DECIMAL(38,0)) AS su", f"percentile_approx({key}, 0.5, 10000) AS med"]
-    else:
-        aggs += ["CAST(NULL AS DECIMAL(38,0)) AS su", "CAST(NULL AS DOUBLE) AS med"]
-    per_col = cells.groupBy("ord").agg(*[F.expr(a) for a in aggs])
-
-    def median(s: ColumnSpec) -> str:
-        if s.family == NUMBER:
-            return f"try_cast(med / {float(10**s.scale)} AS DECIMAL(38,10))"
-        if s.family == FLOAT:
-            return "try_cast(med AS DECIMAL(38,10))"
-        return "CAST(NULL AS DECIMAL(38,10))"
-
-    per_col = per_col.selectExpr("*", f"{by_column_sql(specs, lambda s: (s.family, s.scale), median)} AS median_value")
+    values = [f"{slot_value_sql(s, precision)} AS v{s.ordinal}" for s in specs]
+    raws = [f"CAST({q(s.field)} AS DOUBLE) AS raw{s.ordinal}" for s in specs if s.family == FLOAT]
+    aggs, fields = ["count(1) AS n"], []
+    for s in specs:
+        i, v = s.ordinal, f"v{s.ordinal}"
+        total = {"u": v, "r": float_unscaled_sql(v, precision)}.get(s.slot)
+        measures = {
+            "nn": (f"count({v})", "BIGINT"),
+            "distinct": (distinct_estimate_sql(v), "BIGINT"),
+            "fp": (f"sum({value_hash_sql(slot_text_sql(s.slot, v, precision, zone, s.scale))})", "DECIMAL(38,0)"),
+            "su": (f"try_sum({total})" if total else None, "DECIMAL(38,0)"),
+            "fmin": (f"min(raw{i})" if s.family == FLOAT else None, "DOUBLE"),
+            "fmax": (f"max(raw{i})" if s.family == FLOAT else None, "DOUBLE"),
+            "inf_rows": (f"count_if({v} IS NOT NULL AND {total} IS NULL)" if s.family == FLOAT else None, "BIGINT"),
+            "median_value": (f"try_cast(percentile_approx(CAST({v} AS DOUBLE), 0.5, 10000) / {float(10**s.scale) if s.slot == 'u' else 1.0}D "
+                             "AS DECIMAL(38,10))" if total else None, "DECIMAL(38,10)"),
+        }
+        for k in slots:
+            if k != "r":
+                measures |= {f"{f}_{k}": (f"{f}({v})" if k == s.slot else None, SLOT_SQL_TYPES[k]) for f in ("min", "max")}
+        aggs += [f"{sql} AS {name}_{i}" for name, (sql, _) in measures.items() if sql]
+        row = [f"'{name}', CAST({f'{name}_{i}' if sql else 'NULL'} AS {kind})" for name, (sql, kind) in measures.items()]
+        fields.append(f"named_struct('ord', {i}, 'n', n, {', '.join(row)})")
+    if not specs:
+        return descriptor_frame(spark, specs, precision)
+    wide = materialize(df.selectExpr(*values, *raws).agg(*[F.expr(a) for a in aggs]), "column-totals")
+    per_col = wide.selectExpr(f"inline(array({', '.join(fields)}))")
     rows = descriptor_frame(spark, specs, precision).join(per_col, "ord", "left")
     return finish_all(materialize(rows, "column-totals"), specs, precision, spark)
 
@@ -242,7 +235,7 @@ def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark:
     staged = add_exact_ratios(base, {
         "distinct_ratio": ("distinct", "n", "places"),
         "null_ratio": ("nulls", "n", 10),
-        "mean": ("su", f"CAST(nn AS DECIMAL(38,0)) * {pow10_sql('scale')}", "places"),
+        "mean": unscaled_ratio("su", "nn", "scale", "places"),
     })
     zero = "CAST(0 AS DECIMAL(38,10))"
     return staged.selectExpr(

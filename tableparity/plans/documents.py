@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableparity.operators.readiness import pairs_with_terms
 from tableparity.plans.profiling import seeded_store
 from tableparity.plans.store_reports import read_store
 from tableparity.schema import PROFILE_COLUMNS
@@ -33,11 +34,33 @@ def quarantine_profile_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_rows_from_docs(loaded: DataFrame) -> DataFrame:
-    """Document measures as store rows; descriptors the documents do not carry stay NULL."""
-    cols = []
-    for c in PROFILE_COLUMNS:
-        cols.append(F.col(c) if c in loaded.columns else F.lit(None).alias(c))
-    return loaded.select(*cols)
+    """Document measures as active store rows, stamped with the time the document was received.
+
+    Descriptors that `loaded` does not carry stay NULL.
+    """
+    stamped = loaded.withColumns({"is_active": F.lit("YES"), "update_ts": F.col("received_at"),
+                                  "update_date": F.to_date("received_at")})
+    return stamped.select(*[F.col(c) if c in stamped.columns else F.lit(None).alias(c) for c in PROFILE_COLUMNS])
+
+
+def describe(loaded: DataFrame, catalog_columns: DataFrame) -> DataFrame:
+    """Loaded measures with each column's descriptors from the catalog; columns unknown there are left out."""
+    known = catalog_columns.select(
+        F.col("table_catalog").alias("table_database"), "table_schema", "table_name", "column_name",
+        "ordinal_position", "column_default", "is_nullable", "data_type")
+    return loaded.join(known, ["table_database", "table_schema", "table_name", "column_name"])
+
+
+def compare_handover_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the documents that both sides sent for a run into a store and compare them column by column."""
+    sent = read_parquet_table(spark, folder, "handover_docs")
+    docs.quarantine_docs(sent).write.parquet(work_path(spark, "quarantine"))
+    store = ProfileStore(spark, work_path(spark, "handover"))
+    loaded = describe(docs.load_docs(sent, whole_tables=True), read_parquet_table(spark, folder, "catalog_columns"))
+    store.upsert(store_rows_from_docs(loaded))
+    return pairs_with_terms(store.read()).select(
+        F.col("qa_run_id").alias("run_id"), F.col("qa_column_name").alias("column_name"), "qa_table_name", "prod_table_name",
+        F.size("failed").cast("long").alias("num_measures_failed"), F.array_join("failed", ",").alias("failed_checks"))
 
 
 def ingest_docs(docs_df: DataFrame, store: ProfileStore, quarantine_path: str) -> DataFrame:

@@ -111,9 +111,9 @@ def shipment_key_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drift_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Ship dates whose rows differ between the sides (NaN weights read as NULL, fees to 3 places)."""
+    """Ship dates whose rows differ between the sides (NaN weights read as NULL, fees to 3 places, load times ignored)."""
     return reconcile.drift_days(_prod(spark, folder), _qa(spark, folder), "ship_date",
-                                rounded={"fee_amount": PRECISION}, nan_as_null=["weight_kg"])
+                                rounded={"fee_amount": PRECISION}, nan_as_null=["weight_kg"], ignored=("loaded_at",))
 
 
 def prod_approx_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,5 +137,11 @@ def prod_sampled_counts(spark: SparkSession, folder: str, fraction: float = 0.1)
 
 
 def freight_value_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per shared column, the values whose row counts differ between PROD and QA freight."""
-    return reconcile.value_drift(_prod(spark, folder), _qa(spark, folder), PRECISION)
+    """Per shared column but the load time, the values whose row counts differ between PROD and QA freight."""
+    return reconcile.value_drift(_prod(spark, folder), _qa(spark, folder), PRECISION, ignored=("LOADED_AT",))
+
+
+def cell_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments and columns whose values differ between PROD and QA freight, load times ignored."""
+    return reconcile.cell_drift(_prod(spark, folder), _qa(spark, folder), "shipment_id",
+                                floats=("weight_kg", "fee_amount"), ignored=("loaded_at",), precision=PRECISION)

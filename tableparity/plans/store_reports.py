@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableparity.operators import audit, compare, history, reports, summary
+from tableparity.operators import audit, compare, history, readiness, reports, summary
 from tableparity.schema import PROFILE_SCHEMA, conform
 from tableparity.sources.warehouse import read_parquet_table
 
 STORE_TABLE = "data_profile"
+# The store of the phase in which both pipelines run side by side.
+PARALLEL_TABLE = "parallel_runs"
 REPORT_RUN_ID = 2
 
 
-def read_store(spark: SparkSession, folder: str) -> DataFrame:
-    return conform(read_parquet_table(spark, folder, STORE_TABLE), PROFILE_SCHEMA)
+def read_store(spark: SparkSession, folder: str, table: str = STORE_TABLE) -> DataFrame:
+    return conform(read_parquet_table(spark, folder, table), PROFILE_SCHEMA)
 
 
 def pair_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +120,11 @@ def null_ratio_anomaly(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_failing_columns(spark: SparkSession, folder: str) -> DataFrame:
     return history.predict_failing_columns(read_store(spark, folder))
+
+
+def compare_same_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return readiness.compare_same_terms(read_store(spark, folder, PARALLEL_TABLE))
+
+
+def cutover_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    return readiness.cutover_readiness(read_store(spark, folder, PARALLEL_TABLE))

@@ -44,16 +44,13 @@ pairs AS (
       AS null_count_percent_test,
     CASE WHEN qa.hash_agg <> coalesce(prod.hash_agg, 'MISSING')
       THEN qa.hash_agg || ' <> ' || coalesce(prod.hash_agg, 'MISSING') ELSE ' ' END AS hash_agg_test,
-    CASE WHEN round(qa.average_value, 6) IS NULL OR round(prod.average_value, 6) IS NULL THEN NULL
-      WHEN round(prod.average_value, 6) = 0 THEN 0.0
+    CASE WHEN round(prod.average_value, 6) = 0 THEN 0.0
       ELSE round(100 - 100 * round(qa.average_value, 6)::DOUBLE / round(prod.average_value, 6)::DOUBLE, 6) END
       AS average_value_pct_variance,
-    CASE WHEN round(qa.median_value, 6) IS NULL OR round(prod.median_value, 6) IS NULL THEN NULL
-      WHEN round(prod.median_value, 6) = 0 THEN 0.0
+    CASE WHEN round(prod.median_value, 6) = 0 THEN 0.0
       ELSE round(100 - 100 * round(qa.median_value, 6)::DOUBLE / round(prod.median_value, 6)::DOUBLE, 6) END
       AS median_value_pct_variance,
-    CASE WHEN qa.distinct_values_count IS NULL OR prod.distinct_values_count IS NULL THEN NULL
-      WHEN prod.distinct_values_count = 0 THEN 0.0
+    CASE WHEN prod.distinct_values_count = 0 THEN 0.0
       ELSE round(100 - 100 * qa.distinct_values_count::DOUBLE / prod.distinct_values_count::DOUBLE, 6) END
       AS distinct_values_pct_variance
   FROM qa LEFT JOIN prod ON qa.run_id = prod.run_id AND qa.column_name = prod.column_name

@@ -15,7 +15,8 @@ from tableparity.schema import MEASURE_NAMES, MEASURE_TYPES, PROFILE_COLUMNS
 
 DOC_SHAPE = "map<string,map<string,array<map<string,string>>>>"
 # A string literal (kept) or a comma before a closing brace or bracket (dropped).
-TRAILING_COMMA = r'("(?:[^"\\]|\\.)*")|,\s*([}\]])'
+# Possessive, so that a long literal takes no stack.
+TRAILING_COMMA = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|,\s*([}\]])'
 
 
 def strict_text(body: Column) -> Column:
@@ -23,9 +24,19 @@ def strict_text(body: Column) -> Column:
     return F.regexp_replace(body, TRAILING_COMMA, "$1$2")
 
 
+def parse_body(body: Column) -> Column:
+    """The body as the only element of a JSON array; NULL if it is not one JSON value and nothing else.
+
+    The parser stops at the end of the first value, so text after it only shows inside an array.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), strict_text(body), F.lit("]")))
+    alone = F.try_variant_get(whole, "$[0]", "variant").isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return F.when(alone, whole)
+
+
 def parse_tables(body: Column) -> Column:
     """The TABLES object of a body as map<table, map<column, array<map<measure, text>>>>, or NULL."""
-    return F.try_variant_get(F.try_parse_json(strict_text(body)), "$.TABLES", DOC_SHAPE)
+    return F.try_variant_get(parse_body(body), "$[0].TABLES", DOC_SHAPE)
 
 
 def _shape_ok(tables: Column) -> Column:
@@ -46,11 +57,11 @@ def classify_docs(docs: DataFrame) -> DataFrame:
     once = docs.dropDuplicates(["doc_id"])
     parsed = once.select(
         "*",
-        F.try_parse_json(strict_text(F.col("body"))).alias("__v"),
+        parse_body(F.col("body")).alias("__v"),
         parse_tables(F.col("body")).alias("tables"),
     )
     reason = (
-        F.when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), F.lit("missing"))
+        F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("missing"))
         .when(F.col("__v").isNull(), F.lit("unreadable"))
         .when(~_shape_ok(F.col("tables")), F.lit("bad_shape"))
     )
@@ -62,24 +73,28 @@ def quarantine_docs(docs: DataFrame) -> DataFrame:
     return classify_docs(docs).where(F.col("reason").isNotNull()).select("doc_id", "run_id", "reason")
 
 
-def flatten_docs(docs: DataFrame) -> DataFrame:
-    """One row per (doc, table, column, array position, measure) of every loadable document."""
+def flatten_docs(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (doc, table, column, array position, measure) of every loadable document.
+
+    `carried` names further document columns to keep.
+    """
     ok = classify_docs(docs).where(F.col("reason").isNull())
     t = ok.select("*", F.explode("tables").alias("table_name", "columns"))
     c = t.select("*", F.explode("columns").alias("column_name", "entries"))
     p = c.select("*", F.posexplode("entries").alias("position", "measures"))
     m = p.select("*", F.explode("measures").alias("measure", "value"))
-    return m.select("doc_id", "run_id", "table_name", "column_name", F.col("position").cast("int"), "measure", "value")
+    return m.select("doc_id", "run_id", "table_name", "column_name", F.col("position").cast("int"), "measure", "value",
+                    *carried)
 
 
-def pivot_measures(flat: DataFrame) -> DataFrame:
+def pivot_measures(flat: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per (doc, table, column) with the ten named measures as text columns.
 
     The greatest text wins where a measure repeats; absent measures are NULL; other names are ignored.
     """
-    keyed = flat.where(F.col("measure").isin(MEASURE_NAMES))
-    wide = keyed.groupBy("doc_id", "table_name", "column_name").pivot("measure", MEASURE_NAMES).agg(F.max("value"))
-    return wide.select("doc_id", "table_name", "column_name", *[F.col(m).alias(m.lower()) for m in MEASURE_NAMES])
+    key = ["doc_id", "table_name", "column_name", *carried]
+    wide = flat.groupBy(*key).pivot("measure", MEASURE_NAMES).agg(F.max("value"))
+    return wide.select(*key, *[F.col(m).alias(m.lower()) for m in MEASURE_NAMES])
 
 
 def typed_measures(wide: DataFrame) -> list[Column]:
@@ -91,18 +106,21 @@ def typed_measures(wide: DataFrame) -> list[Column]:
     return out
 
 
-def load_docs(docs: DataFrame) -> DataFrame:
-    """Typed measure rows keyed by (run, upper-case database, schema, table, column).
+def load_docs(docs: DataFrame, whole_tables: bool = False) -> DataFrame:
+    """Typed measure rows keyed by (run, upper-case database, schema, table, column), with `received_at`.
 
-    Where documents repeat a key, the latest received wins, then the larger doc id.
+    Where documents repeat a key, the latest received wins, then the larger doc id. With
+    `whole_tables` the latest document replaces earlier ones of its table in full, so a column that
+    only an earlier one has is gone.
     """
-    ok = classify_docs(docs).where(F.col("reason").isNull())
-    meta = ok.select("doc_id", "run_id", F.upper("table_database").alias("table_database"), "table_schema", "received_at")
-    wide = pivot_measures(flatten_docs(docs)).join(meta, "doc_id")
-    key = ["run_id", "table_database", "table_schema", "table_name", "column_name"]
+    meta = ("run_id", "table_database", "table_schema", "received_at")
+    named = docs.withColumn("table_database", F.upper("table_database"))
+    wide = pivot_measures(flatten_docs(named, meta[1:]), meta)
+    table = ["run_id", "table_database", "table_schema", "table_name"]
+    key = table if whole_tables else [*table, "column_name"]
     w = Window.partitionBy(*key).orderBy(F.col("received_at").desc(), F.col("doc_id").desc())
-    latest = wide.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-    return latest.select(*key, *typed_measures(latest))
+    latest = wide.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1)
+    return latest.select(*table, "column_name", *typed_measures(latest), "received_at")
 
 
 def measure_text(col: str) -> Column:

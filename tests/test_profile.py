@@ -116,12 +116,12 @@ def test_integer_width_does_not_change_fingerprint(spark):
     assert fa == fb != fc
 
 
-def test_range_partitioned_median_equals_single_task(spark):
+def test_median_ignores_partitioning(spark):
     rng = [(i % 97, float(i % 13) / 7, i) for i in range(5000)] + [(None, None, None)]
     df = spark.createDataFrame(rng, "a int, b double, c bigint")
     specs = schema_columns(df)
     one = {r.ord: r.median_value for r in exact_medians(df, specs, 3).collect()}
-    ranged = {r.ord: r.median_value for r in exact_medians(df, specs, 3, partitions=7, single_task_values=0).collect()}
+    ranged = {r.ord: r.median_value for r in exact_medians(df, specs, 3, partitions=7).collect()}
     assert one == ranged
     values = sorted(i % 97 for i in range(5000))
     assert one[1] == Decimal(values[2499] + values[2500]) / 2
@@ -142,3 +142,29 @@ def test_normalize_floats(spark):
     out = [r.y for r in df.select(normalize_float("x", 2).alias("y")).collect()]
     assert out[0] == 1.01 and out[1] == 0.0 and math.copysign(1, out[2]) == 1.0
     assert out[3] == float("inf") and out[4] is None and out[5] == 2.25
+
+
+def test_wide_decimals_profile_exactly(spark):
+    small, big = "0.000000000000000001", "1234567890123456789012345"
+    rows = [(Decimal("-12.5"), Decimal(big + ".5"), i) for i in range(2)] + [(Decimal(small), Decimal(big + ".6"), 3), (None, None, None)]
+    df = spark.createDataFrame(rows, "a decimal(38,18), b decimal(38,10), c int")
+    got = {r.column_name: r for r in profile_table(df, "d.s.t").collect()}
+    assert (got["A"].minimum_value, got["A"].maximum_value) == ("-12.5", small) and got["A"].distinct_values_count == 2
+    assert got["A"].average_value == Decimal("-8.3333333333") and got["A"].median_value == Decimal("-12.5")
+    assert (got["B"].minimum_value, got["B"].maximum_value) == (big + ".5", big + ".6") and got["B"].distinct_values_count == 2
+    assert got["B"].median_value == Decimal(big + ".5") and got["B"].average_value == Decimal(big + ".5333333333")
+
+
+def test_fast_profile_equals_the_exact_one_on_small_tables(spark):
+    rows = [(i % 9, float(i % 5) / 4, "x" * (i % 4), i % 2 == 0, Decimal(i) / 8) for i in range(401)] + [(None,) * 5]
+    df = spark.createDataFrame(rows, "a int, b double, c string, d boolean, e decimal(12,3)")
+    exact, fast = ({r.column_name: r.asDict() for r in profile_table(df, "d.s.t", fast=f).drop("update_ts").collect()} for f in (False, True))
+    assert exact == fast
+
+
+def test_sampled_distinct_counts_scale_only_single_values(spark):
+    from tableparity.operators.approx import sampled_counts
+
+    df = spark.range(20_000).selectExpr("id % 5 AS few", "id AS many")
+    got = {r.column_name: r for r in sampled_counts(df, schema_columns(df), 0.1).collect()}
+    assert got["FEW"].est_distinct_count == 5 and abs(got["MANY"].est_distinct_count - 20_000) < 2000
