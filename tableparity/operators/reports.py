@@ -1,4 +1,4 @@
-"""Run reports: the views a reviewer reads for one run, each a small DataFrame.
+"""Run reports: the views to read for one run, each a small DataFrame.
 
 Each report filters the store, the comparison or the summary on one run id; the filter reaches
 the store scan, so with a store partitioned by run only that run's files are read.

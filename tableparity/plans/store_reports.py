@@ -1,7 +1,7 @@
 """Jobs over the profile store: comparisons, scores, run reports, audits and history.
 
 Each takes a session and the folder holding the store table `data_profile`. Run reports default
-to run 2, the run a reviewer opens first in the examples; pass another id to report on it.
+to run 2, the run that users open first in the examples; pass another id to report on it.
 """
 
 from __future__ import annotations
