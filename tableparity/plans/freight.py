@@ -145,3 +145,15 @@ def cell_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments and columns whose values differ between PROD and QA freight, load times ignored."""
     return reconcile.cell_drift(_prod(spark, folder), _qa(spark, folder), "shipment_id",
                                 floats=("weight_kg", "fee_amount"), ignored=("loaded_at",), precision=PRECISION)
+
+
+DRIFT_CAUSES = {
+    **dict.fromkeys(("origin_code", "dest_code", "service_level", "status", "notes"), ("case", "white_space")),
+    **dict.fromkeys(("weight_kg", "fee_amount"), ("nan", "rounding")),
+    **dict.fromkeys(("shipped_ts", "delivered_ts"), ("hours",)),
+}
+
+
+def explain_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How many differing shipments each harmless cause (letter case, white space, NaN, rounding, whole hours) explains."""
+    return reconcile.explained_drift(_prod(spark, folder), _qa(spark, folder), "shipment_id", DRIFT_CAUSES)

@@ -53,3 +53,37 @@ SELECT ship_date, count(*) AS rows, count(*) - count(weight_kg) AS null_weight,
     AS late_rows
 FROM freight_prod GROUP BY ship_date
 """
+
+EXPLAIN_DRIFT_SQL = r"""
+WITH loads AS (
+  SELECT 'p' AS side, * EXCLUDE (pieces, tags, dims) FROM freight_prod
+  UNION ALL BY NAME SELECT 'q' AS side, * EXCLUDE (pieces, tags, dims, batch_id) FROM freight_qa
+), texts AS (
+  UNPIVOT (SELECT side, shipment_id, coalesce('v' || origin_code, 'n') AS ORIGIN_CODE, coalesce('v' || dest_code, 'n') AS DEST_CODE,
+    coalesce('v' || service_level, 'n') AS SERVICE_LEVEL, coalesce('v' || status, 'n') AS STATUS, coalesce('v' || notes, 'n') AS NOTES
+    FROM loads) ON ORIGIN_CODE, DEST_CODE, SERVICE_LEVEL, STATUS, NOTES INTO NAME column_name VALUE v
+), numbers AS (
+  SELECT side, shipment_id, 'WEIGHT_KG' AS column_name, weight_kg AS x FROM loads
+  UNION ALL SELECT side, shipment_id, 'FEE_AMOUNT', fee_amount FROM loads
+), times AS (
+  SELECT side, shipment_id, 'SHIPPED_TS' AS column_name, shipped_ts AS t FROM loads
+  UNION ALL SELECT side, shipment_id, 'DELIVERED_TS', delivered_ts FROM loads
+), changed AS (
+  SELECT side, shipment_id, column_name, 'case' AS cause, v AS stored, left(v, 1) || upper(v[2:]) AS cured FROM texts
+  UNION ALL SELECT side, shipment_id, column_name, 'white_space', v,
+    left(v, 1) || trim(regexp_replace(v[2:], '[ \t\r\n]+', ' ', 'g'), ' ') FROM texts
+  UNION ALL SELECT side, shipment_id, column_name, 'nan', coalesce((x + 0.0)::VARCHAR, 'n'),
+    CASE WHEN isnan(x) THEN 'n' ELSE coalesce((x + 0.0)::VARCHAR, 'n') END FROM numbers
+  UNION ALL SELECT side, shipment_id, column_name, 'rounding', coalesce((x + 0.0)::VARCHAR, 'n'),
+    coalesce((round(x, 3) + 0.0)::VARCHAR, 'n') FROM numbers
+  UNION ALL SELECT side, shipment_id, column_name, 'hours', coalesce(t::VARCHAR, 'n'),
+    coalesce(strftime(t, '%M:%S.%f'), 'n') FROM times
+), keyed AS (
+  SELECT column_name, cause, shipment_id,
+    list_sort(list(DISTINCT stored) FILTER (side = 'p')) <> list_sort(list(DISTINCT stored) FILTER (side = 'q')) AS differs,
+    list_sort(list(DISTINCT cured) FILTER (side = 'p')) = list_sort(list(DISTINCT cured) FILTER (side = 'q')) AS cured
+  FROM changed GROUP BY ALL HAVING count(DISTINCT side) = 2 AND shipment_id IS NOT NULL
+)
+SELECT column_name, cause, count(*) FILTER (differs) AS differing, count(*) FILTER (differs AND cured) AS explained
+FROM keyed GROUP BY ALL
+"""

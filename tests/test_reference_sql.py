@@ -36,6 +36,7 @@ CASES = [
     (freight.prod_distinct_counts, freight_sql.DISTINCT_COUNT_SQL),
     (freight.shipment_key_reconcile, freight_sql.SHIPMENT_KEY_RECONCILE_SQL),
     (freight.prod_daily_profile, freight_sql.DAILY_PROFILE_SQL),
+    (freight.explain_drift, freight_sql.EXPLAIN_DRIFT_SQL),
     (catalog_jobs.column_catalog, catalog_sql.COLUMN_CATALOG_SQL),
     (catalog_jobs.excluded_columns, catalog_sql.EXCLUDED_COLUMNS_SQL),
     (catalog_jobs.resolve_table_paths, catalog_sql.RESOLVE_TABLE_PATHS_SQL),
