@@ -78,6 +78,21 @@ def value_hash_sql(text: str) -> str:
     return f"CAST(conv(substring(md5({marked}), 1, 15), 16, 10) AS DECIMAL(38,0))"
 
 
+# A text longer than its digest travels as the digest, marked by a first character of its own.
+DIGEST_LENGTH = 32
+
+
+def text_key_sql(text: str) -> str:
+    """A text, or its 128-bit digest if that is shorter: equal exactly for equal texts, and never long."""
+    return (f"CASE WHEN octet_length({text}) > {DIGEST_LENGTH} THEN concat('#', md5(concat('v', {text}))) ELSE {text} END")
+
+
+def text_key_hash_sql(key: str) -> str:
+    """`value_hash_sql` of the text behind a key: a digest already holds it."""
+    digest = f"CAST(conv(substring({key}, 2, 15), 16, 10) AS DECIMAL(38,0))"
+    return f"CASE WHEN octet_length({key}) > {DIGEST_LENGTH} THEN {digest} ELSE {value_hash_sql(key)} END"
+
+
 def distinct_estimate_sql(value: str) -> str:
     """Estimated number of distinct non-NULL values, in any order of rows; exact for a few thousand values."""
     return f"theta_sketch_estimate(theta_sketch_agg(xxhash64({value}), {DISTINCT_LOG2}) FILTER (WHERE {value} IS NOT NULL))"

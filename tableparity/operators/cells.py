@@ -9,7 +9,8 @@ per task before it is shuffled, and a column's distinct values are spread over a
 A cell has one slot per kind of value present ("u": exact numbers as unscaled decimal(38,0),
 "r": normalized floats, "s": text, "b", "dt", "ntz", "ltz"); a column only fills its own slot,
 which keeps native ordering for extremes. Float cells also carry the raw value, whose extremes
-are kept through the count because the key is the normalized value.
+are kept through the count because the key is the normalized value. Counting replaces long texts by
+their digests, so that no long text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableparity.functions.values import exact_unscaled_sql, normalize_float_sql, q
+from tableparity.functions.values import exact_unscaled_sql, normalize_float_sql, q, text_key_sql
 from tableparity.schema import DEC0
 from tableparity.sources.columns import FLOAT, ColumnSpec
 
@@ -86,8 +87,14 @@ def stack_cells(df: DataFrame, specs: list[ColumnSpec], precision: int) -> DataF
 
 def value_counts(df: DataFrame, specs: list[ColumnSpec], precision: int) -> DataFrame:
     """Distinct (ord, value) cells with their row count `cnt`; for floats also raw extremes."""
+    return count_cells(stack_cells(df, specs, precision), specs)
+
+
+def count_cells(cells: DataFrame, specs: list[ColumnSpec]) -> DataFrame:
+    """Value counts of stacked cells, which may come from several tables; texts are in `text_key_sql` form."""
     slots = slots_of(specs)
-    cells = stack_cells(df, specs, precision)
+    if "s" in slots:
+        cells = cells.withColumn("s", F.expr(text_key_sql("s")))
     aggs = [F.count(F.lit(1)).alias("cnt")]
     if any(s.family == FLOAT for s in specs):
         aggs += [F.min("raw").alias("raw_min"), F.max("raw").alias("raw_max")]

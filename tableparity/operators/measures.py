@@ -23,7 +23,7 @@ from tableparity.functions.values import (
     single_line_sql,
     value_hash_sql,
 )
-from tableparity.operators.cells import slots_of, stack_cells
+from tableparity.operators.cells import value_counts
 from tableparity.operators.median import exact_medians
 from tableparity.operators.profile import slot_text_sql
 from tableparity.sources.columns import FLOAT, NUMBER, OTHER, ColumnSpec
@@ -74,10 +74,7 @@ def normalized_floats(df: DataFrame, keep: list[str], floats: list[str], precisi
 
 def distinct_counts(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Exact distinct non-NULL values per column (floats after normalization), with row and NULL counts."""
-    cells = stack_cells(df, specs, precision)
-    slots = slots_of(specs)
-    counted = cells.groupBy("ord", "isnull", *slots).agg(F.count(F.lit(1)).alias("cnt"))
-    per_ord = counted.groupBy("ord").agg(
+    per_ord = value_counts(df, specs, precision).groupBy("ord").agg(
         F.expr("count_if(NOT isnull) AS distinct"), F.expr("sum(cnt) AS n"),
         F.expr("sum(CASE WHEN isnull THEN cnt END) AS z"),
     )

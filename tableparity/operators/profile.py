@@ -2,8 +2,10 @@
 
 Plan: stack the columns into cells and count values (one scan, one shuffle with map-side
 combining), reduce the counts per column (a second, tiny shuffle), and left-join the result to the
-column descriptors so that an empty table still yields one row per column. Medians come from a
-separate pass over the numeric columns only (see `median`). No source row reaches Python.
+column descriptors so that an empty table still yields one row per column. Text extremes are a
+global aggregate over the text columns, so that long texts stay where they are read. Medians come
+from the counts of the numeric columns (see `median`). Several tables go through one such plan
+together: their cells are counted side by side. No source row reaches Python.
 
 Measures by family, at float precision p:
 - all: row count n (repeats included), NULL count (NaN and '' are values), exact distinct count of
@@ -20,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +39,14 @@ from tableparity.functions.values import (
     q,
     session_zone,
     single_line_sql,
+    text_key_hash_sql,
     utc_timestamp_text_sql,
     value_hash_sql,
 )
-from tableparity.operators.cells import SLOT_SQL_TYPES, slot_value_sql, slots_of, value_counts
+from tableparity.operators.cells import SLOT_SQL_TYPES, count_cells, slot_value_sql, slots_of, stack_cells
 from tableparity.operators.median import medians_from_counts
 from tableparity.schema import DEC10, PROFILE_COLUMNS, conform
-from tableparity.session import materialize
+from tableparity.session import materialize, work_tables
 from tableparity.sources.columns import FLOAT, NUMBER, ColumnSpec, schema_columns
 
 MEASURE_COLUMNS = [
@@ -102,15 +107,25 @@ def descriptor_frame(spark: SparkSession, specs: list[ColumnSpec], precision: in
     )
 
 
-def column_aggregates(df: DataFrame, specs: list[ColumnSpec], precision: int, vc: DataFrame | None = None) -> DataFrame:
-    """Per-column totals from the value counts: n, nn, distinct, slot extremes, exact sums, hash."""
-    zone = session_zone(df.sparkSession)
+def text_extremes(df: DataFrame, specs: list[ColumnSpec], precision: int) -> DataFrame:
+    """(ord, min_s, max_s) of the text columns among `specs`, in one pass without a shuffle of texts."""
+    texts = [s for s in specs if s.slot == "s"]
+    if not texts:
+        return df.sparkSession.createDataFrame([], "ord int, min_s string, max_s string")
+    wide = df.agg(*[F.expr(f"{f}({slot_value_sql(s, precision)})").alias(f"{f}{s.ordinal}") for s in texts for f in ("min", "max")])
+    rows = [f"named_struct('ord', {s.ordinal}, 'min_s', min{s.ordinal}, 'max_s', max{s.ordinal})" for s in texts]
+    return wide.selectExpr(f"inline(array({', '.join(rows)}))")
+
+
+def column_aggregates(vc: DataFrame, specs: list[ColumnSpec], precision: int) -> DataFrame:
+    """Per-column totals from the value counts: n, nn, distinct, slot extremes (but texts'), exact sums, hash."""
+    zone = session_zone(vc.sparkSession)
     slots = slots_of(specs)
-    vc = value_counts(df, specs, precision) if vc is None else vc
     has_float = any(s.family == FLOAT for s in specs)
     has_numeric = any(s.family in (NUMBER, FLOAT) for s in specs)
-    text = by_column_sql(specs, lambda s: (s.slot, s.scale), lambda s: slot_text_sql(s.slot, s.slot, precision, zone, s.scale))
-    cols = ["ord", "isnull", "cnt", f"{value_hash_sql(text)} AS h", *slots]
+    hashed = by_column_sql(specs, lambda s: (s.slot, s.scale), lambda s: text_key_hash_sql("s") if s.slot == "s" else
+                           value_hash_sql(slot_text_sql(s.slot, s.slot, precision, zone, s.scale)))
+    cols = ["ord", "isnull", "cnt", f"{hashed} AS h", *slots]
     if has_float:
         cols += ["raw_min", "raw_max"]
     if has_numeric:
@@ -124,7 +139,7 @@ def column_aggregates(df: DataFrame, specs: list[ColumnSpec], precision: int, vc
         "count(CASE WHEN NOT isnull THEN 1 END) AS distinct",
         "sum(h * cnt) AS fp",
     ]
-    aggs += [f"{f}({k}) AS {f}_{k}" for k in slots if k != "r" for f in ("min", "max")]
+    aggs += [f"{f}({k}) AS {f}_{k}" for k in slots if k not in ("r", "s") for f in ("min", "max")]
     if has_float:
         aggs += ["min(raw_min) AS fmin", "max(raw_max) AS fmax",
                  "sum(CASE WHEN r IS NOT NULL AND uu IS NULL THEN cnt END) AS inf_rows"]
@@ -133,26 +148,38 @@ def column_aggregates(df: DataFrame, specs: list[ColumnSpec], precision: int, vc
     return vc.selectExpr(*cols).groupBy("ord").agg(*[F.expr(a) for a in aggs])
 
 
-def measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION,
+def measure_rows(tables: list[tuple[DataFrame, list[ColumnSpec]]], precision: int = DEFAULT_PRECISION,
                  with_median: bool = True) -> DataFrame:
-    """Descriptors plus the ten measures, one row per spec, keyed by `ord`."""
-    spark = df.sparkSession
+    """Descriptors plus the ten measures, one row per spec, keyed by `ord`.
+
+    Takes tables with their columns, whose ordinals differ between tables too.
+    """
+    spark = tables[0][0].sparkSession
+    specs = [s for _, columns in tables for s in columns]
     desc = descriptor_frame(spark, specs, precision)
     if not specs:
         return desc
-    # The value counts feed every measure: materializing them scans the source once.
-    vc = materialize(value_counts(df, specs, precision), "value-counts")
-    per_col = column_aggregates(df, specs, precision, vc)
-    rows = desc.join(per_col, "ord", "left")
-    numeric = [s for s in specs if s.family in (NUMBER, FLOAT)]
-    if with_median and numeric:
-        keys = [k for k in ("u", "r") if any(s.slot == k for s in numeric)]
-        counted = vc.where(F.col("ord").isin([s.ordinal for s in numeric]) & ~F.col("isnull")).select("ord", *keys, "cnt")
-        rows = rows.join(medians_from_counts(counted, numeric, precision), "ord", "left")
-    else:
-        rows = rows.withColumn("median_value", F.lit(None).cast(DEC10))
-    # One small row per column: writing it keeps the finishing plan short to analyze.
-    return finish_all(materialize(rows, "column-totals"), specs, precision, spark)
+
+    def stacked(build: Callable[..., DataFrame]) -> DataFrame:
+        parts = [build(df, columns, precision) for df, columns in tables if columns]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    # The value counts feed every other measure: keeping them counts the source once.
+    with work_tables(spark) as keep:
+        vc = keep(count_cells(stacked(stack_cells), specs), "value-counts")
+        rows = desc.join(column_aggregates(vc, specs, precision), "ord", "left")
+        if any(s.slot == "s" for s in specs):
+            rows = rows.join(stacked(text_extremes), "ord", "left")
+        numeric = [s for s in specs if s.family in (NUMBER, FLOAT)]
+        if with_median and numeric:
+            keys = [k for k in ("u", "r") if any(s.slot == k for s in numeric)]
+            counted = vc.where(F.col("ord").isin([s.ordinal for s in numeric]) & ~F.col("isnull")).select("ord", *keys, "cnt")
+            rows = rows.join(medians_from_counts(counted, numeric, precision), "ord", "left")
+        else:
+            rows = rows.withColumn("median_value", F.lit(None).cast(DEC10))
+        # One small row per column: writing it keeps the finishing plan short to analyze.
+        totals = materialize(rows, "column-totals")
+    return finish_all(totals, specs, precision, spark)
 
 
 def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
@@ -277,6 +304,16 @@ def split_path(path: str) -> tuple[str, str, str]:
     return parts[0], parts[1], parts[2]
 
 
+@dataclass(frozen=True)
+class ProfileInput:
+    """A table to profile: its rows, its path, and optionally its column descriptors and a row filter."""
+
+    df: DataFrame
+    path: str
+    specs: list[ColumnSpec] | None = None
+    table_filter: str | None = None
+
+
 def profile_table(
     df: DataFrame,
     table_path: str,
@@ -295,29 +332,53 @@ def profile_table(
     restricts the rows every measure sees; `profiled_at` pins the stamps (default: now); `fast`
     estimates distinct counts and medians with sketches in a single pass.
     """
-    database, schema, table = split_path(table_path)
     precision = DEFAULT_PRECISION if float_precision is None else int(float_precision)
     specs = schema_columns(df) if specs is None else specs
     source = apply_filter(df, table_filter)
     if fast:
         rows = fast_measure_rows(source, specs, precision)
     else:
-        rows = measure_rows(source, specs, precision, with_median=with_median)
+        rows = measure_rows([(source, specs)], precision, with_median=with_median)
+    database, schema, table = split_path(table_path)
+    named = rows.select("*", F.lit(database).alias("table_database"), F.lit(schema).alias("table_schema"),
+                        F.lit(table).alias("table_name"), F.lit(table_filter or "").alias("table_filter"))
+    return store_rows(named, precision, run_id, job_name, profiled_at)
+
+
+def profile_tables(inputs: list[ProfileInput], float_precision: int | None = DEFAULT_PRECISION, run_id: int = 0,
+                   job_name: str | None = None, profiled_at: dt.datetime | None = None) -> DataFrame:
+    """Profile several tables in one plan; the store rows equal those of `profile_table` for each.
+
+    A table may come several times, with different filters.
+    """
+    precision = DEFAULT_PRECISION if float_precision is None else int(float_precision)
+    tables, labels = [], []
+    for t in inputs:
+        specs = schema_columns(t.df) if t.specs is None else t.specs
+        numbered = [replace(s, ordinal=len(labels) + i) for i, s in enumerate(specs, start=1)]
+        labels += [(n.ordinal, s.ordinal, *split_path(t.path), t.table_filter or "") for n, s in zip(numbered, specs)]
+        tables.append((apply_filter(t.df, t.table_filter), numbered))
+    rows = measure_rows(tables, precision)
+    named = rows.drop("ordinal_position").join(F.broadcast(rows.sparkSession.createDataFrame(
+        labels, "ord int, ordinal_position long, table_database string, table_schema string, table_name string, "
+                "table_filter string")), "ord")
+    return store_rows(named, precision, run_id, job_name, profiled_at)
+
+
+def store_rows(rows: DataFrame, precision: int, run_id: int, job_name: str | None,
+               profiled_at: dt.datetime | None) -> DataFrame:
+    """Measured rows that name their table and filter, in the store's layout."""
     if profiled_at is None:
         stamp, day = F.current_timestamp(), F.current_date()
     else:
         stamp, day = F.lit(profiled_at).cast("timestamp"), F.lit(profiled_at).cast("timestamp").cast("date")
-    out = rows.select(
+    out = rows.drop("ord").select(
         F.lit(run_id).cast("long").alias("run_id"),
-        F.lit(database).alias("table_database"),
-        F.lit(schema).alias("table_schema"),
-        F.lit(table).alias("table_name"),
-        *[c for c in rows.columns if c != "ord"],
+        "*",
         F.lit("YES").alias("is_active"),
         day.alias("update_date"),
         stamp.alias("update_ts"),
         F.lit(job_name if job_name is not None else "").alias("job_name"),
-        F.lit(table_filter if table_filter is not None else "").alias("table_filter"),
         F.lit(precision).cast("long").alias("float_precision"),
     )
     return conform(out).select(PROFILE_COLUMNS)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,6 +43,27 @@ def materialize(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A `materialize` whose folders are removed at the end of the block.
+
+    For copies as large as the data, which only the steps inside the block read.
+    """
+    made = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        made.append(work_path(spark, name))
+        df.write.parquet(made[-1])
+        return spark.read.parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        jvm = spark.sparkContext._jvm
+        for path in map(jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A single-machine session configured the way the library expects (UTC, no UI, AQE on)."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableparity.operators import measures
 from tableparity.operators.median import exact_medians
-from tableparity.operators.profile import profile_table
+from tableparity.operators.profile import ProfileInput, profile_table, profile_tables
 from tableparity.plans.profiling import self_consistency
 from tableparity.sources.columns import schema_columns
 
@@ -168,3 +168,30 @@ def test_sampled_distinct_counts_scale_only_single_values(spark):
     df = spark.range(20_000).selectExpr("id % 5 AS few", "id AS many")
     got = {r.column_name: r for r in sampled_counts(df, schema_columns(df), 0.1).collect()}
     assert got["FEW"].est_distinct_count == 5 and abs(got["MANY"].est_distinct_count - 20_000) < 2000
+
+
+def test_long_texts_profile_by_digest(spark):
+    long = "é" * 20_000
+    texts = [long, long, long + "!", "x" * 32, "x" * 33, "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    row = profile_table(df, "d.s.t").collect()[0]
+    assert (row.distinct_values_count, row.null_count, row.minimum_value, row.maximum_value) == (5, 1, "", long + "!")
+    assert row.hash_agg == measures.fingerprints(df, schema_columns(df)).collect()[0].hash_agg
+
+
+def test_tables_profiled_together_equal_single_profiles(spark, edge):
+    other = spark.createDataFrame([(1, "b", True), (1, None, False)], "k int, t string, b boolean")
+    inputs = [ProfileInput(edge, "p.s.edge"), ProfileInput(other, "p.s.other"), ProfileInput(edge, "p.s.edge", None, "WHERE id > 2"),
+              ProfileInput(other.select("b").limit(0), "p.s.empty")]
+    together = profile_tables(inputs, 2, 5, "j", STAMP)
+    apart = [profile_table(i.df, i.path, i.specs, i.table_filter, 2, 5, "j", STAMP) for i in inputs]
+    key = lambda rows: sorted(map(str, rows))
+    assert key(together.collect()) == key(r for df in apart for r in df.collect())
+
+
+def test_only_small_totals_stay_in_the_work_folder(spark, edge):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root))
+    profile_table(edge, "d.s.t").collect()
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before if name.startswith("tableparity")}
+    assert left == {"tableparity-column-totals", "tableparity-middle-values"}
