@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableparity.functions.values import value_hash
+from tableparity.functions.values import text_key_sql, value_hash
 from tableparity.operators.cells import slots_of, stack_cells
 from tableparity.operators.profile import descriptor_frame, finish_all
 from tableparity.plans.documents import store_rows_from_docs
@@ -67,7 +67,9 @@ def streaming_profile(stream: DataFrame, specs, precision: int, work: str) -> Da
     if any(s.family == FLOAT for s in specs):
         aggs += [F.min("raw").alias("fmin"), F.max("raw").alias("fmax")]
     totals = cells.groupBy("ord").agg(*aggs)
-    distinct = cells.where(~F.col("isnull")).select("ord", *slots).dropDuplicates().groupBy("ord").agg(
+    # Long texts are remembered by digest.
+    keys = [F.expr(text_key_sql(k)).alias(k) if k == "s" else F.col(k) for k in slots]
+    distinct = cells.where(~F.col("isnull")).select("ord", *keys).dropDuplicates().groupBy("ord").agg(
         F.count(F.lit(1)).alias("distinct"))
     run_to_table(totals, "complete", f"{work}/checkpoint-totals", f"{work}/totals")
     run_to_table(distinct, "complete", f"{work}/checkpoint-distinct", f"{work}/distinct")
