@@ -2,7 +2,7 @@
 
 A rolling hash over the last eight bytes decides where a text is cut, so an edit moves only the
 cuts near it. Each chunk adds one character to the signature. The block size (the mean chunk length, a power of two) follows the
-text's length, to give about 32 to 64 chunks; a second signature at twice the block size makes texts comparable
+text's length, to give about 32 to 64 chunks, or more where lines repeat; a second signature at twice the block size makes texts comparable
 whose lengths differ by up to a factor of about two. Two fingerprints are compared by the edit
 distance of their signatures at a block size that both have.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Chunks that the block size aims at, at most.
 LENGTH = 64
 SMALLEST_BITS = 1
 #: Characters in a row that two signatures must share to count as alike at all.
@@ -40,7 +41,7 @@ def _rolling(raw: bytes) -> np.ndarray:
 
 
 def _signature(raw: bytes, ends: np.ndarray) -> str:
-    cuts = [0, *(ends[: LENGTH - 1] + 1).tolist()]
+    cuts = [0, *(ends + 1).tolist()]
     if cuts[-1] < len(raw):
         cuts.append(len(raw))
     return "".join(_ALPHABET[zlib.crc32(raw[a:b]) & 63] for a, b in zip(cuts, cuts[1:], strict=False))
