@@ -1,9 +1,9 @@
 """Toxicity of texts whose writers disguise the telling words.
 
 Disguised words are treated as plain ones sent through a noisy channel. Each is spread out into a
-lattice: a digit or sign may stand for a letter, a run of one letter for one or two of them, and
-separators between single letters for nothing. The best path through the lattice, by a character
-model of the corpus and the cost of each disguise, is the restored word (Viterbi decoding).
+lattice: a digit or sign may stand for a letter or for itself, a run of one letter for one or two of them, and
+a separator for nothing or for the end of a word. The best path through the lattice, by a character
+model of the corpus and the cost of each disguise, is the restored word, or words (Viterbi decoding).
 
 The restored text is scored by its most telling word: how much likelier toxic documents are to hold it,
 or words that begin like it, than others, learned from labelled texts. Null texts count as empty;
@@ -38,15 +38,19 @@ STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou", "#": "h",
 }
-#: Log-probability of writing a sign for a letter, and of stretching a letter.
-DISGUISE, STRETCH = -1.0, -0.5
-#: Longest word that is decoded; longer ones are no disguised words.
+#: Log-probability of writing a sign for a letter, of a sign that means itself, of stretching a letter, and of a
+#: separator inside a word.
+DISGUISE, LITERAL, STRETCH, SPACING = -1.0, -2.0, -0.5, -1.0
+#: Longest word that is decoded, repeated characters left out; longer ones are no disguised words.
 LONGEST = 40
 
 _SIGNS = re.escape("".join(STANDS_FOR))
-_DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|^[{_SIGNS}]{{1,2}}[^\W\d_]{{2}}|[^\W\d_]{{2}}[@$0-9]{{1,2}}$")
+_STANDS = re.compile(f"[{_SIGNS}]")
+_LETTER = re.compile(r"[^\W\d_]")
+_REPEATED = re.compile(r"(.)\1{3,}", re.DOTALL)
 _STRETCHED = re.compile(r"([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ ._-][^\W_]){3,}(?![^\s])")
+#: Three or more single characters with separators between them.
+_SPACED = re.compile(rf"(?<![^\W_])(?:[^\W_]|[{_SIGNS}])(?:[\s._-]+(?:[^\W_]|[{_SIGNS}])(?![^\W_])){{2,}}")
 _EDGES = ".,;:?!\"'()[]{}<>|*#%&-_=/\\+"
 
 #: Letter number by code point, accents dropped; 0 for all else.
@@ -73,42 +77,59 @@ def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["gram", "n"])
 
 
+def model_of_counts(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of a letter after two others: an array of 27 x 27 x 27, 0 for no letter."""
+    counts = counts.reshape(SIZE, SIZE, SIZE)
+    pairs = counts.sum(0) + 0.5
+    backed = pairs / pairs.sum(1, keepdims=True)
+    return np.log((counts + 5 * backed) / (counts.sum(2, keepdims=True) + 5)).astype(np.float32)
+
+
 def character_model(docs: DataFrame) -> np.ndarray:
-    """Log-probability of a letter after two others, over all texts: an array of 27 x 27 x 27, 0 for no letter."""
+    """The character model of all texts."""
     grams = docs.select("text").mapInArrow(count_trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = np.zeros(SIZE**3)
     for row in grams.collect():
         counts[row.gram] = row.n
-    counts = counts.reshape(SIZE, SIZE, SIZE)
-    pairs = counts.sum(0) + 0.5
-    backed = pairs / pairs.sum(1, keepdims=True)
-    return np.log((counts + 5 * backed) / (counts.sum(2, keepdims=True) + 5)).astype(np.float32)
+    return model_of_counts(counts)
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one in lower case."""
-    steps: list[tuple[list[tuple[str, float]], ...]] = []
+    """The likeliest plain word behind a disguised one in lower case; several words have spaces between them."""
+    # Each step offers pieces of text, the letter numbers that they add (0 ends a word) and their cost.
+    steps: list[list[tuple[str, tuple[int, ...], float]]] = []
     for m in re.finditer(r"(.)\1*", _plain(word), re.DOTALL):
         char, times = m[1], len(m[0])
-        letters = char if char in LETTERS else STANDS_FOR.get(char, "")
-        cost = 0.0 if char in LETTERS else DISGUISE
-        if letters and times <= 2:
-            steps += [[(c, cost) for c in letters]] * times
-        elif letters:
-            steps.append([(c * n, cost + STRETCH) for c in letters for n in (1, 2)])
-    best = {(0, 0): (0.0, "")}
-    for options in [*steps, [("", 0.0)]]:
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            for letters, cost in options:
+        if char in LETTERS:
+            code = LETTERS.index(char) + 1
+            steps += [[(char, (code,), 0.0)]] * times if times <= 2 else [[(char * n, (code,) * n, STRETCH) for n in (1, 2)]]
+        elif char in STANDS_FOR:
+            known = [(c, LETTERS.index(c) + 1) for c in STANDS_FOR[char]]
+            if times <= 2:
+                steps += [[(" ", (0,), LITERAL), *((c, (code,), DISGUISE) for c, code in known)]] * times
+            else:
+                steps.append([(" ", (0,), LITERAL), *((c * n, (code,) * n, DISGUISE + STRETCH) for c, code in known for n in (1, 2))])
+        else:
+            steps.append([(" ", (0,), 0.0), ("", (), SPACING * min(times, 3))])
+    # Paths are linked lists, so that long runs take no longer for each step.
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    for options in [*steps, [("", (0,), 0.0)]]:
+        reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in best.items():
+            for text, codes, cost in options:
                 x, y, total = a, b, score + cost
-                for code in [LETTERS.index(c) + 1 for c in letters] or [0]:
-                    total += float(model[x, y, code])
+                for code in codes:
+                    # Further signs after the end of a word say nothing about it.
+                    total += float(model[x, y, code]) if y or code else 0.0
                     x, y = y, code
                 if total > reached.get((x, y), (-np.inf,))[0]:
-                    reached[x, y] = (total, text + letters)
+                    reached[x, y] = (total, (text, path))
         best = reached
-    return max(best.values())[1]
+    path, texts = max(best.values(), key=lambda x: x[0])[1], []
+    while path:
+        texts.append(path[0])
+        path = path[1]
+    return " ".join("".join(reversed(texts)).split())
 
 
 def _clues(word: str) -> tuple[str, ...]:
@@ -124,30 +145,26 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def clean(self, word: str) -> str:
-        """A lower-case word without signs at its edges, restored if it is disguised."""
+    def clean(self, word: str) -> list[str]:
+        """The plain words behind a lower-case word, or a run of spaced characters: without signs at the edges, disguises undone."""
         core = word if word.isalpha() else word.strip(_EDGES)
-        if len(word) <= LONGEST:
-            if len(core) != len(word) or not core.isalpha():
-                shown = word.strip(".,;:?\"'")
-                if not shown.isalpha() and _DISGUISED.search(shown):
-                    return restore(shown, self.characters)
-            if _STRETCHED.search(core):
-                return restore(core, self.characters)
-        return core
+        spaced = _SPACED.fullmatch(word)
+        if (len(word) <= LONGEST or spaced) and _LETTER.search(word) and (
+                spaced or _STRETCHED.search(core) or (not word.isalpha() and _STANDS.search(word))):
+            restored = restore(word, self.characters)
+            if restored != _plain(core):
+                return restored.split()
+        return [core]
 
     def words(self, text: str) -> set[str]:
-        """Different lower-case words of a text as written, spaced-out words put together."""
-        low = text.lower()
+        """Different lower-case words of a text as written, and runs of spaced characters; long repetitions are shortened."""
+        low = _REPEATED.sub(r"\1\1\1", text.lower())
         found = set(low.split())
-        found.update(re.sub(r"[ ._-]", "", m.group()) for m in _SPACED.finditer(low))
+        found.update(m.group() for m in _SPACED.finditer(low))
         return found
 
     def clues(self, text: str) -> set[str]:
-        return {clue for word in self.words(text) for clue in _clues(self.clean(word))}
-
-
-_NOTHING = (0.0, 0.0, 0.0)
+        return {clue for written in self.words(text) for word in self.clean(written) for clue in _clues(word)}
 
 
 class _Weights(dict):
@@ -157,7 +174,7 @@ class _Weights(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        weight = max(map(self.model.weights.get, _clues(self.model.clean(word)), _NOTHING))
+        weight = max((self.model.weights.get(clue, 0.0) for plain in self.model.clean(word) for clue in _clues(plain)), default=0.0)
         if len(word) <= LONGEST:
             self[word] = weight
         return weight

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +54,27 @@ def test_toxicity_sees_through_disguises(spark):
     assert min(scores[:4]) > 0.5 > max(scores[4:])
 
 
+def letter_model(text):
+    """A character model of one text."""
+    grams = next(toxicity.count_trigrams([pa.record_batch({"text": [text]})])).to_pydict()
+    counts = np.zeros(toxicity.SIZE**3)
+    counts[grams["gram"]] = grams["n"]
+    return toxicity.model_of_counts(counts)
+
+
+#: Made up for the tests: mild insults among plain words.
+PLAIN = "what a blockhead he is and you are an idiot too , the dolts sat on a bench and read all day . " * 50
+
+
+def test_spaced_words_are_told_apart():
+    model = toxicity.ToxicityModel(letter_model(PLAIN))
+    found = lambda text: {w for written in model.words(text) for w in model.clean(written)}
+    assert "blockhead" in found("what a b l o c k h e a d")
+    assert {"blockhead", "idiot"} <= found("you b l o c k h e a d  i d i o t")
+    assert "idiot" in found("an i d ! o t") and "sat" in found("he s a t")
+    assert "blockhead" in found("b  l  o  c  k  h  e  a  d")
+
+
 def test_non_negative_risk_needs_no_bad_examples():
     r = np.random.default_rng(5)
     good, bad = r.normal(2, 1, (400, 2)), r.normal(-2, 1, (400, 2))
