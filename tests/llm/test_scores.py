@@ -75,6 +75,14 @@ def test_spaced_words_are_told_apart():
     assert "blockhead" in found("b  l  o  c  k  h  e  a  d")
 
 
+def test_all_disguised_words_are_restored():
+    model = toxicity.ToxicityModel(letter_model(PLAIN))
+    found = lambda text: {w for written in model.words(text) for w in model.clean(written)}
+    assert "blockhead" in found("bl" + "o" * 60 + "ckhead") and "dolts" in found("d0lt$")
+    assert "all" in found("a||") and "sat" in found("$@+") | found("s@+")
+    assert found("bench! (read) day") == {"bench", "read", "day"}
+
+
 def test_non_negative_risk_needs_no_bad_examples():
     r = np.random.default_rng(5)
     good, bad = r.normal(2, 1, (400, 2)), r.normal(-2, 1, (400, 2))
