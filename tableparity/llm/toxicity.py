@@ -15,8 +15,9 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -163,8 +164,9 @@ class ToxicityModel:
         found.update(m.group() for m in _SPACED.finditer(low))
         return found
 
-    def clues(self, text: str) -> set[str]:
-        return {clue for written in self.words(text) for word in self.clean(written) for clue in _clues(word)}
+    def clues(self, text: str, clean: Callable[[str], list[str]] | None = None) -> set[str]:
+        """The clues of a text's words; `clean` may be a version of the method that remembers words."""
+        return {clue for written in self.words(text) for word in (clean or self.clean)(written) for clue in _clues(word)}
 
 
 class _Weights(dict):
@@ -204,20 +206,21 @@ def learn_clues(marked: list[tuple[str, int]] | DataFrame, model: ToxicityModel)
                 seen.add(hash(text))
                 yield text
 
-    toxic, clean, n_toxic, n_clean = Counter(), Counter(), 0, 0
+    clean = lru_cache(REMEMBERED)(model.clean)
+    toxic, others, n_toxic, n_clean = Counter(), Counter(), 0, 0
     for text in rows(1):
-        toxic.update(model.clues(text))
+        toxic.update(model.clues(text, clean))
         n_toxic += 1
     often = {clue for clue, n in toxic.items() if n >= 2}
     for text in rows(0):
-        clean.update(often & model.clues(text))
+        others.update(often & model.clues(text, clean))
         n_clean += 1
     if not n_toxic or not n_clean:
         return model
     # Log-odds against the base rate, pulled towards it as if each clue had also been seen in a few other documents.
     rate = n_toxic / (n_toxic + n_clean)
     for clue in often:
-        t, c = toxic[clue], clean[clue]
+        t, c = toxic[clue], others[clue]
         odds = np.log((t + rate) / (c + 1 - rate)) - np.log(rate / (1 - rate))
         spread = np.sqrt(1 / (t + rate) + 1 / (c + 1 - rate))
         if odds - 2 * spread > 1:
