@@ -8,14 +8,18 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableparity.llm import fuzzyhash, mixing, packing, passages, pii, quality, simhash, topk, toxicity, wordpiece
+from tableparity.llm import (
+    alignment, fuzzyhash, mixing, packing, passages, pii, quality, simhash, tokenfiles, topk, toxicity, whitening, wordpiece,
+)
 from tableparity.llm.labels import held_out
-from tableparity.session import materialize
+from tableparity.session import materialize, work_path
 
 #: A document passes as good from this score on.
 GOOD_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
 PIECES = "byte_bpe_50k.tiktoken"
+#: The two tokenizers that are compared with each other.
+COMPARED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: Ends each document in a packed sequence.
 END_ID = 2
 
@@ -115,3 +119,35 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), _compare_edits,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of each embedding, taken in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = _table(spark, folder, "embeddings").where(whitening.usable("embedding")).select("vec_id", steps.alias("vector"))
+    white = whitening.whiten(vectors)
+    each = F.arrays_zip("whitened", "explained")
+    return white.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", F.posexplode(each).alias("at", "one")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained", "identity_error")
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in the token files written for training, read back from these."""
+    files = work_path(spark, "token-files")
+    tokenfiles.write_token_files(_table(spark, folder, "documents"), packing.tokenizer_file(TOKENIZER), END_ID, files)
+    return tokenfiles.read_token_files(spark, files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its token pairs are in the corpus."""
+    files = []
+    for name in COMPARED:
+        with open(packing.tokenizer_file(name), "rb") as file:
+            files.append(file.read())
+    documents, _ = alignment.align_tokenizers(_table(spark, folder, "documents"), *files, _sha256)
+    return documents.withColumnRenamed("groups", "groups_sha256")

@@ -1,8 +1,8 @@
 """Token ids of whole texts, by a public tokenizer file.
 
-Most running text repeats its words, so words are looked up in a table kept by each Python worker
-and only new ones are tokenized. That is done only with tokenizers that treat words between white
-space, and letters and signs within a word, independently of each other; others get whole texts.
+Byte-pair tokenizers that mark the ends of words are run by a faster merger: words are written with a space
+after each, which stands for the mark, and merged in the order of the vocabulary. That is done for texts of common
+western characters; texts with others, and other kinds of tokenizers, go through the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -11,68 +11,67 @@ import functools
 import json
 import re
 import struct
-from collections.abc import Callable
 
-from tokenizers import Tokenizer, pre_tokenizers
+import numpy as np
+import regex
+import tiktoken
+from tokenizers import Tokenizer
 
-#: Words that each of a worker's tables holds before it starts afresh, and the longest word it keeps.
-TABLE_WORDS = 300_000
-TABLE_LENGTH = 64
+#: Characters that may be normalized or split in other ways by the tokenizer: all but Western letters and signs.
+_RARE = re.compile("[^\t-\r -~\xa0-įı-ɏ‐-‧‰-⁞]")
+_PROBE = "Probe, words: it's (three) Été ÖL 1234, end!"
 
-#: Characters that Python's split() drops but tokenizers keep.
-_CONTROL_BREAKS = "\x1c\x1d\x1e\x1f"
-#: Western letters, then signs other than the apostrophe: forms that lower-casing and normalizing leave alone.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
-_PROBE = "Probe, words: Été (three) ÖL, end!"
 
+def byte_vocabulary(definition: dict) -> dict[bytes, int]:
+    """Ids by the bytes that a byte-level vocabulary's tokens stand for; a mark for the end of a word becomes a space."""
+    # Such vocabularies write visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    mark = definition["model"].get("end_of_word_suffix") or "\0"
+    added = {token["id"] for token in definition["added_tokens"]}
+    return {
+        bytes(map(byte_of.__getitem__, token.removesuffix(mark))) + b" " * token.endswith(mark): i
+        for token, i in definition["model"]["vocab"].items() if i not in added
+    }
 
-class _Words(dict):
-    """Ids by word; an unknown word is tokenized when it is looked up."""
 
-    def __init__(self, tokenize: Callable[[str], bytes]):
-        self.tokenize = tokenize
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenize(word)
-        if len(word) <= TABLE_LENGTH:
-            self[word] = ids
-        return ids
+def _word_merger(definition: dict) -> tuple[regex.Pattern, tiktoken.Encoding] | None:
+    """The pattern of words and a merger of words with a space after each, if the tokenizer works that way."""
+    model, splits = definition["model"], (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    patterns = [s["pattern"]["Regex"] for s in splits if s["type"] == "Split" and "Regex" in s["pattern"]]
+    if model.get("type") != "BPE" or model.get("dropout") or not model.get("end_of_word_suffix") or len(patterns) != 1:
+        return None
+    merger = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=byte_vocabulary(definition), special_tokens={})
+    return regex.compile(patterns[0]), merger
 
 
 class TokenEncoder:
-    """Turns texts into little-endian unsigned 32-bit token ids, without special tokens added."""
+    """Turns texts into token ids, without special tokens added."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words, self.parts = _Words(self._word), _Words(self._part)
-        self._spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._merge = self.tokenizer.model.tokenize
-        kind = json.loads(definition)["model"]
-        self.by_word = False
-        if kind.get("type") == "BPE" and not kind.get("dropout") and kind.get("end_of_word_suffix"):
-            self.by_word = b"".join(map(self._word, _PROBE.split())) == self._whole(_PROBE)
-
-    def _whole(self, text: str) -> bytes:
-        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _part(self, part: str) -> bytes:
-        spelt = part if part.isascii() else self._spell.pre_tokenize_str(part)[0][0]
-        return pack_ids([t.id for t in self._merge(spelt)])
-
-    def _word(self, word: str) -> bytes:
-        plain = _PLAIN.fullmatch(word) if len(word) <= TABLE_LENGTH else None
-        if not plain:
-            return self._whole(word)
-        letters, signs = plain.groups()
-        return (self.parts[letters.lower()] if letters else b"") + (self.parts[signs] if signs else b"")
+        parsed = json.loads(definition)
+        self.special = [token["content"] for token in parsed["added_tokens"]]
+        self.merger = _word_merger(parsed)
+        if self.merger and not np.array_equal(self._merged(_PROBE), self._whole(_PROBE)):
+            self.merger = None
 
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or any(c in text for c in _CONTROL_BREAKS):
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _merged(self, text: str) -> np.ndarray:
+        pattern, merger = self.merger
+        return merger.encode_to_numpy(" ".join(pattern.findall(text.lower())) + " ")
+
+    def ids(self, text: str) -> np.ndarray:
+        if not self.merger or _RARE.search(text) or any(s in text for s in self.special):
             return self._whole(text)
-        for table in (self.words, self.parts):
-            if len(table) > TABLE_WORDS:
-                table.clear()
-        return b"".join(map(self.words.__getitem__, text.split()))
+        return self._merged(text)
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
+        return self.ids(text).astype("<u4").tobytes()
 
 
 def pack_ids(ids: list[int]) -> bytes:
