@@ -50,10 +50,11 @@ def leaf_budgets(leaves: DataFrame, budget: float, max_epochs: int, temper: floa
         weight = F.pow(F.col("have").cast("double"), F.lit(temper))
         if known:
             stated = spark.createDataFrame(known, ", ".join(f"`{c}` string" for c in here) + ", stated double")
-            # A stated weight counts against the tempered weights of the siblings in units of their sum.
-            total = F.sum(weight).over(Window.partitionBy(*above))
-            children = children.withColumn("total", total).join(F.broadcast(stated), here, "left")
-            weight = F.coalesce(F.col("stated") * F.col("total"), weight)
+            children = children.join(F.broadcast(stated), here, "left")
+            # Stated siblings get their share as it is; the others divide what is left of the whole.
+            siblings, others = Window.partitionBy(*above), F.when(F.col("stated").isNull(), weight)
+            left = F.greatest(F.lit(0.0), 1 - F.coalesce(F.sum("stated").over(siblings), F.lit(0.0)))
+            weight = F.coalesce(F.col("stated"), F.try_divide(left * others, F.sum(others).over(siblings)))
         children = children.withColumn("weight", weight).withColumn("can", F.col("have") * F.lit(float(max_epochs)))
         # Pour the budget in: children whose share would exceed what they can give are filled first, and
         # the level that the others reach is the largest one seen in this order.
@@ -75,17 +76,15 @@ def mix(docs: DataFrame, share: float = 1.0, max_epochs: int = 4, temper: float
         tokens: Column | None = None) -> DataFrame:
     """`docs` as often as the mixture takes them: their columns, then `mix_domain`, `mix_tokens` and `mix_epoch` (from 0).
 
-    The budget is `share` of all tokens. `weights` states the weights of tree nodes by their path, such
-    as ("article", "en"), as a share of their siblings' total; the others weigh their tokens to the
-    power `temper`, which favours small sources. No leaf gives more than `max_epochs` epochs, or more
+    The budget is `share` of all tokens. `weights` states the shares of tree nodes by their path, such
+    as ("article", "en"), in what their parent gets; their siblings divide the rest by their tokens to the
+    power `temper`, which favours small sources. Stated shares of one or more together leave the other siblings
+    nothing, and count in proportion to each other. No leaf gives more than `max_epochs` epochs, or more
     than its budget. Null languages and sources form leaves of their own. Documents without tokens
     cost nothing and go with each epoch that is taken whole. `docs` needs `doc_id`, `text`, `lang` and
-    `source`.
+    `source`; its own columns of the added names, if any, are replaced.
     """
-    names = {"mix_domain", "mix_tokens", "mix_epoch"} & {c.lower() for c in docs.columns}
-    if names:
-        raise ValueError(f"docs already has {sorted(names)}")
-    own = docs.columns
+    own = [c for c in docs.columns if c.lower() not in ("mix_domain", "mix_tokens", "mix_epoch")]
     # A null is spelled as a character that no name has, so that joins keep its leaf.
     leaf = [F.coalesce(c.cast("string"), F.lit("\0")).alias(n) for n, c in
             zip(LEVELS, (form() if domain is None else domain, docs["lang"], docs["source"]), strict=True)]

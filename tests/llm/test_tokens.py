@@ -96,6 +96,51 @@ def test_mixture_meets_budgets(spark):
     assert mixing.mix(frame.limit(0)).count() == 0
 
 
+def plain_budgets(tree, budget, epochs, temper, weights, path=()):
+    """Budgets of a tree's leaves, filled one child after the other."""
+    if not isinstance(tree, dict):
+        return {path: min(budget, tree * epochs)}
+    size = lambda node: sum(map(size, node.values())) if isinstance(node, dict) else node
+    stated = {c: weights[(*path, c)] for c in tree if (*path, c) in weights}
+    loose = {c: size(tree[c]) ** temper for c in tree if c not in stated}
+    left = max(0.0, 1 - sum(stated.values()))
+    share = stated | {c: left * w / sum(loose.values()) for c, w in loose.items()}
+    given, hungry, rest = dict.fromkeys(tree, 0.0), {c for c in tree if share[c] > 0}, budget
+    while hungry and rest > 1e-9:
+        total, full = sum(share[c] for c in hungry), set()
+        for c in hungry:
+            if given[c] + rest * share[c] / total >= size(tree[c]) * epochs:
+                full.add(c)
+        for c in full or hungry:
+            given[c] = size(tree[c]) * epochs if full else given[c] + rest * share[c] / total
+        hungry, rest = (hungry - full if full else set()), budget - sum(given[c] for c in full | {c for c in tree if given[c]})
+        if not full:
+            break
+    return {leaf: n for c in tree for leaf, n in plain_budgets(tree[c], given[c], epochs, temper, weights, (*path, c)).items()}
+
+
+def test_leaf_budgets_equal_a_plain_tree(spark):
+    r = random.Random(8)
+    for _ in range(8):
+        tree = {d: {g: {s: r.randint(1, 2000) for s in "xyz"[: r.randint(1, 3)]} for g in ("de", "en", "fr")[: r.randint(1, 3)]} for d in "ab"}
+        nodes = [(d, g) for d in tree for g in tree[d]] + [(d, g, s) for d in tree for g in tree[d] for s in tree[d][g]]
+        weights = {n: r.choice([0.2, 0.5, 0.9]) for n in r.sample(nodes, len(nodes) // 3)}
+        leaves = [(d, g, s, n) for d in tree for g in tree[d] for s, n in tree[d][g].items()]
+        budget, epochs = sum(x[-1] for x in leaves) * r.choice([0.3, 1, 2]), r.choice([1, 4])
+        frame = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
+        found = {(x.domain, x.lang, x.source): x.budget for x in mixing.leaf_budgets(frame, budget, epochs, 0.7, weights).collect()}
+        plain = plain_budgets(tree, budget, epochs, 0.7, weights)
+        assert found.keys() == plain.keys() and all(abs(found[n] - plain[n]) < 1e-6 * budget for n in plain)
+
+
+def test_one_stated_language_gets_exactly_its_share(spark):
+    rows = [(i, "w " * 10, "en" if i % 10 else "de", "s") for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("mix_epoch", F.lit("own"))
+    mixed = mixing.mix(frame, share=0.15, temper=1.0, domain=F.lit("all"), weights={("all", "en"): 0.5})
+    spent = {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum("mix_tokens").alias("n")).collect()}
+    assert spent == {"en": 1500, "de": 1500}
+
+
 def test_everything_fits_when_the_budget_is_ample(spark):
     frame = spark.createDataFrame([(1, "a b", None, "s"), (2, "c", "en", None)], "doc_id long, text string, lang string, source string")
     assert sorted(r.doc_id for r in mixing.mix(frame, max_epochs=1).collect()) == [1, 2]
