@@ -182,6 +182,36 @@ def measure_rows(tables: list[tuple[DataFrame, list[ColumnSpec]]], precision: in
     return finish_all(totals, specs, precision, spark)
 
 
+def value_columns(specs: list[ColumnSpec], precision: int) -> list[str]:
+    """What `totals_sql` aggregates: each column's value as measured (`v<ordinal>`), and floats as they are (`raw<ordinal>`)."""
+    return [f"{slot_value_sql(s, precision)} AS v{s.ordinal}" for s in specs] + [
+        f"CAST({q(s.field)} AS DOUBLE) AS raw{s.ordinal}" for s in specs if s.family == FLOAT]
+
+
+def totals_sql(s: ColumnSpec, precision: int, zone: str, slots: list[str]) -> dict[str, tuple[str | None, str]]:
+    """Aggregates over the rows, with their types, that give a column's exact totals; None where one doesn't apply."""
+    v, floating = f"v{s.ordinal}", s.family == FLOAT
+    total = {"u": v, "r": float_unscaled_sql(v, precision)}.get(s.slot)
+    measures = {
+        "nn": (f"count({v})", "BIGINT"),
+        "fp": (f"sum({value_hash_sql(slot_text_sql(s.slot, v, precision, zone, s.scale))})", "DECIMAL(38,0)"),
+        "su": (f"try_sum({total})" if total else None, "DECIMAL(38,0)"),
+        "fmin": (f"min(raw{s.ordinal})" if floating else None, "DOUBLE"),
+        "fmax": (f"max(raw{s.ordinal})" if floating else None, "DOUBLE"),
+        "inf_rows": (f"count_if({v} IS NOT NULL AND {total} IS NULL)" if floating else None, "BIGINT"),
+    }
+    for k in slots:
+        if k != "r":
+            measures |= {f"{f}_{k}": (f"{f}({v})" if k == s.slot else None, SLOT_SQL_TYPES[k]) for f in ("min", "max")}
+    return measures
+
+
+def column_struct_sql(s: ColumnSpec, measures: dict[str, tuple[str | None, str]]) -> str:
+    """One column's aggregates (named with its ordinal) as a struct that all columns share."""
+    row = [f"'{name}', CAST({f'{name}_{s.ordinal}' if sql else 'NULL'} AS {kind})" for name, (sql, kind) in measures.items()]
+    return f"named_struct('ord', {s.ordinal}, 'n', n, {', '.join(row)})"
+
+
 def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Like `measure_rows`, in one scan with no shuffle of rows: distinct counts and medians are
     sketch estimates (theta sketches and quantile summaries), every other measure is exact.
@@ -191,40 +221,31 @@ def fast_measure_rows(df: DataFrame, specs: list[ColumnSpec], precision: int = D
     spark = df.sparkSession
     zone = session_zone(spark)
     slots = slots_of(specs)
-    values = [f"{slot_value_sql(s, precision)} AS v{s.ordinal}" for s in specs]
-    raws = [f"CAST({q(s.field)} AS DOUBLE) AS raw{s.ordinal}" for s in specs if s.family == FLOAT]
     aggs, fields = ["count(1) AS n"], []
     for s in specs:
-        i, v = s.ordinal, f"v{s.ordinal}"
-        total = {"u": v, "r": float_unscaled_sql(v, precision)}.get(s.slot)
-        measures = {
-            "nn": (f"count({v})", "BIGINT"),
+        v = f"v{s.ordinal}"
+        unit = float(10**s.scale) if s.slot == "u" else 1.0
+        measures = totals_sql(s, precision, zone, slots) | {
             "distinct": (distinct_estimate_sql(v), "BIGINT"),
-            "fp": (f"sum({value_hash_sql(slot_text_sql(s.slot, v, precision, zone, s.scale))})", "DECIMAL(38,0)"),
-            "su": (f"try_sum({total})" if total else None, "DECIMAL(38,0)"),
-            "fmin": (f"min(raw{i})" if s.family == FLOAT else None, "DOUBLE"),
-            "fmax": (f"max(raw{i})" if s.family == FLOAT else None, "DOUBLE"),
-            "inf_rows": (f"count_if({v} IS NOT NULL AND {total} IS NULL)" if s.family == FLOAT else None, "BIGINT"),
-            "median_value": (f"try_cast(percentile_approx(CAST({v} AS DOUBLE), 0.5, 10000) / {float(10**s.scale) if s.slot == 'u' else 1.0}D "
-                             "AS DECIMAL(38,10))" if total else None, "DECIMAL(38,10)"),
+            "median_value": (f"try_cast(percentile_approx(CAST({v} AS DOUBLE), 0.5, 10000) / {unit}D AS DECIMAL(38,10))"
+                             if s.family in (NUMBER, FLOAT) else None, "DECIMAL(38,10)"),
         }
-        for k in slots:
-            if k != "r":
-                measures |= {f"{f}_{k}": (f"{f}({v})" if k == s.slot else None, SLOT_SQL_TYPES[k]) for f in ("min", "max")}
-        aggs += [f"{sql} AS {name}_{i}" for name, (sql, _) in measures.items() if sql]
-        row = [f"'{name}', CAST({f'{name}_{i}' if sql else 'NULL'} AS {kind})" for name, (sql, kind) in measures.items()]
-        fields.append(f"named_struct('ord', {i}, 'n', n, {', '.join(row)})")
+        aggs += [f"{sql} AS {name}_{s.ordinal}" for name, (sql, _) in measures.items() if sql]
+        fields.append(column_struct_sql(s, measures))
     if not specs:
         return descriptor_frame(spark, specs, precision)
-    wide = materialize(df.selectExpr(*values, *raws).agg(*[F.expr(a) for a in aggs]), "column-totals")
+    wide = materialize(df.selectExpr(*value_columns(specs, precision)).agg(*[F.expr(a) for a in aggs]), "column-totals")
     per_col = wide.selectExpr(f"inline(array({', '.join(fields)}))")
     rows = descriptor_frame(spark, specs, precision).join(per_col, "ord", "left")
     return finish_all(materialize(rows, "column-totals"), specs, precision, spark)
 
 
-def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark: SparkSession) -> DataFrame:
+def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark: SparkSession,
+               by: tuple[str, ...] = ()) -> DataFrame:
     """The ten measures from per-column totals, all columns in one chain of projections.
 
+    With `by`, each column has totals for each group of these columns, which are kept.
+
     `rows` holds the descriptor frame joined with the totals (n, nn, distinct, slot extremes,
     fmin/fmax, su, inf_rows, fp) and median_value. Per-column parameters are data, so the plan
     does not grow with the number of column types.
@@ -250,7 +271,7 @@ def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark:
         return f"CAST({name if name in rows.columns else 'NULL'} AS {sql_type}) AS {name}"
 
     base = rows.selectExpr(
-        "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type", "family", "slot",
+        *by, "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type", "family", "slot",
         "scale", "places", "CAST(coalesce(n, 0) AS BIGINT) AS n", "CAST(coalesce(nn, 0) AS BIGINT) AS nn",
         "CAST(coalesce(distinct, 0) AS BIGINT) AS distinct",
         "CAST(coalesce(n, 0) - coalesce(nn, 0) AS BIGINT) AS nulls",
@@ -266,7 +287,7 @@ def finish_all(rows: DataFrame, specs: list[ColumnSpec], precision: int, spark:
     })
     zero = "CAST(0 AS DECIMAL(38,10))"
     return staged.selectExpr(
-        "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type",
+        *by, "ord", "column_name", "ordinal_position", "column_default", "is_nullable", "data_type",
         "minimum_value", "maximum_value",
         f"CAST(CASE WHEN NOT ({exact}) OR nn = 0 THEN {zero} WHEN family = 'FLOAT' AND coalesce(inf_rows, 0) > 0 "
         f"THEN NULL ELSE mean END AS DECIMAL(38,10)) AS average_value",

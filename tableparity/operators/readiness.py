@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableparity.operators.compare import CHECKS, pair_profiles
+from tableparity.schema import QA_DATABASE
 
 
 def failed_fields() -> Column:
@@ -64,3 +65,26 @@ def cutover_readiness(store: DataFrame) -> DataFrame:
         F.count_if(F.col("last_failed").isNull() | (F.col("run_id") > F.col("last_failed"))).alias("clean_streak"),
         F.array_join(F.array_sort(F.max_by("blocking", "run_id")), ",").alias("blocking_columns"),
     )
+
+
+def fault_history(store: DataFrame) -> DataFrame:
+    """Every unbroken series of comparable runs in which a column fails a check, and the run that mended it.
+
+    Interrupted QA rows (without a row count) are left out. A series ends with the table's next comparable run in which
+    the column passes; `mended_run_id` is NULL while there is none.
+    """
+    complete = (F.col("table_database") != QA_DATABASE) | F.col("total_tbl_row_count").isNotNull()
+    pairs = pairs_with_terms(store.where(complete)).select(
+        F.col("qa_table_schema").alias("table_schema"), F.col("qa_table_name").alias("table_name"),
+        F.col("qa_column_name").alias("column_name"), F.col("qa_run_id").alias("run_id"), "failed", "same_terms")
+    table = ["table_schema", "table_name"]
+    in_order = Window.partitionBy(*table).orderBy("run_id")
+    runs = pairs.groupBy(*table, "run_id").agg(F.min("same_terms").alias("comparable")).where("comparable").select(
+        *table, "run_id", F.row_number().over(in_order).alias("place"), F.lead("run_id").over(in_order).alias("next_run_id"))
+    faults = pairs.select(*table, "column_name", "run_id", F.explode("failed").alias("check_name")).distinct().join(runs, [*table, "run_id"])
+    fault = [*table, "column_name", "check_name"]
+    # Within a series, a run's place among the table's runs and among the failed ones rise together.
+    series = F.col("place") - F.row_number().over(Window.partitionBy(*fault).orderBy("place"))
+    return faults.withColumn("series", series).groupBy(*fault, "series").agg(
+        F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id"),
+        F.count("*").alias("failed_runs"), F.max_by("next_run_id", "run_id").alias("mended_run_id")).drop("series")

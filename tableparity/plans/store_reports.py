@@ -128,3 +128,7 @@ def compare_same_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def cutover_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return readiness.cutover_readiness(read_store(spark, folder, PARALLEL_TABLE))
+
+
+def fault_history(spark: SparkSession, folder: str) -> DataFrame:
+    return readiness.fault_history(read_store(spark, folder, PARALLEL_TABLE))

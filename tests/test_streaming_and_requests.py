@@ -4,9 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tableparity.operators.profile import profile_table
+from tableparity.operators.profile import profile_table, split_path
 from tableparity.operators.ranking import global_positions
 from tableparity.plans.requests import StopRequested, process_requests
 from tableparity.sources.columns import schema_columns
@@ -133,3 +134,25 @@ def test_value_drift_matches_brute_force(spark):
             if p[value] != q[value]:
                 expected[(name, value)] = (p[value], q[value])
     assert got == expected
+
+
+def test_a_filter_that_fails_on_a_row_stops_no_other_request(spark):
+    folder, work = scratch(), scratch()
+    wh, at = make_warehouse(spark, folder), dt.datetime(2026, 1, 1)
+    filters = {1: None, 2: "CAST(t AS INT) = 1", 3: "k = 2", 4: "no_such_column = 1"}
+    reqs = spark.createDataFrame([(i, "prod_db.s.t", f, "3", 10 + i, "me", at) for i, f in filters.items()], requests_frame(spark).schema)
+    store = ProfileStore(spark, scratch() + "/store")
+    for _ in range(2):  # The second pass is a restart, which finds everything done.
+        outcome = {r.request_id: r.status for r in process_requests(reqs, wh, store, work).collect()}
+        assert outcome == {1: "profiled", 2: "bad_filter", 3: "profiled", 4: "bad_filter"}
+    counts = {(r.run_id, r.total_tbl_row_count) for r in store.read().collect()}
+    assert counts == {(11, 4), (13, 2)}
+
+
+def test_incomplete_paths_and_unknown_tables_are_rejected(spark):
+    wh = make_warehouse(spark, scratch())
+    for path in ("prod_db.s", "prod_db..t", "a.b.c.d"):
+        with pytest.raises(ValueError, match="full path"):
+            split_path(path)
+    with pytest.raises(Exception, match="NOTHING"):
+        wh.read("PROD_DB", "S", "NOTHING")
