@@ -1,17 +1,20 @@
 """Document fingerprints by context-triggered piecewise hashing.
 
 A rolling hash over the last eight bytes decides where a text is cut, so an edit moves only the
-cuts near it. Each chunk adds one character to the signature. The block size (the mean chunk length, a power of two) follows the
-text's length, to give about 32 to 64 chunks, or more where lines repeat; a second signature at twice the block size makes texts comparable
-whose lengths differ by up to a factor of about two. Two fingerprints are compared by the edit
-distance of their signatures at a block size that both have.
+cuts near it. Each chunk adds one mark, of two characters, to the signature. The block size (the mean chunk length, a power of two) follows the
+text's length, to give about 32 to 64 chunks; a second signature at twice the block size makes texts comparable
+whose lengths differ by up to a factor of about two. Repeated lines may hold no cut at all at these sizes, so
+signatures at smaller ones follow until most of the text is cut. Surplus chunks, of which repeated lines have many, are merged over equal
+stretches of the text, so no signature is long.
+
+Two fingerprints are compared by the edit distance of their signatures at the block sizes that both have.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Chunks that the block size aims at, at most.
-LENGTH = 64
-SMALLEST_BITS = 1
-#: Characters in a row that two signatures must share to count as alike at all.
+#: Chunks that the block size aims at, and marks of a signature, at most.
+LENGTH, LONGEST = 64, 128
+#: A text is cut well enough if chunks of at most this share of it make up so much of it.
+SMALL, COVERED = 1 / 8, 0.75
+#: Marks in a row that two signatures must share to count as alike at all; fewer in short ones.
 COMMON = 6
+#: Chunks below which signatures say nothing, unless each is a single byte.
+FEW = 4
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _TABLE = np.random.default_rng(7).integers(0, 2**32, 256, np.uint32)
 _FACTOR = 0x9E3779B1
@@ -40,27 +46,33 @@ def _rolling(raw: bytes) -> np.ndarray:
     return out ^ (out >> np.uint32(15))
 
 
-def _signature(raw: bytes, ends: np.ndarray) -> str:
-    cuts = [0, *(ends + 1).tolist()]
-    if cuts[-1] < len(raw):
-        cuts.append(len(raw))
-    return "".join(_ALPHABET[zlib.crc32(raw[a:b]) & 63] for a, b in zip(cuts, cuts[1:], strict=False))
+def _signature(raw: bytes, cuts: list[int]) -> str:
+    chunks = [zlib.crc32(raw[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    if len(chunks) > LONGEST:
+        # What repeats gives the same mark however many times a stretch holds it.
+        stretches: dict[int, set[int]] = {}
+        for start, chunk in zip(cuts, chunks, strict=False):
+            stretches.setdefault(start * LONGEST // len(raw), set()).add(chunk)
+        chunks = [chunk if len(held) == 1 else zlib.crc32(repr(sorted(held)).encode()) for held in stretches.values() for chunk in [min(held)]]
+    return "".join(_ALPHABET[c & 63] + _ALPHABET[c >> 6 & 63] for c in chunks)
 
 
 def fingerprint(text: str | None) -> str:
-    """Block size in bits, signature, and signature at twice the block size, joined by colons."""
+    """The text's length in bytes, its largest block size in bits, and its signatures from that size down, joined by colons."""
     raw = (text or "").encode("utf-8", "replace")
-    bits = max(SMALLEST_BITS, (len(raw) // LENGTH).bit_length())
-    rolled = _rolling(raw)
-    fits = lambda b: np.flatnonzero((rolled & np.uint32((1 << b) - 1)) == (1 << b) - 1)
-    ends = fits(bits)
-    while len(ends) < LENGTH // 2 and bits > SMALLEST_BITS:
-        bits -= 1
-        ends = fits(bits)
-    return f"{bits}:{_signature(raw, ends)}:{_signature(raw, fits(bits + 1))}"
-
-
-def _common_length(a: str, b: str) -> int:
+    top = (len(raw) // LENGTH).bit_length() + 1
+    rolled, signatures = _rolling(raw), []
+    for bits in range(top, -1, -1):
+        ends = np.flatnonzero((rolled & np.uint32((1 << bits) - 1)) == (1 << bits) - 1) + 1
+        cuts = np.unique(np.concatenate([[0], ends, [len(raw)]]))
+        signatures.append(_signature(raw, cuts.tolist()))
+        sizes = np.diff(cuts)
+        if bits < top and sizes[sizes <= max(1, SMALL * len(raw))].sum() >= COVERED * len(raw):
+            break
+    return ":".join([str(len(raw)), str(top), *signatures])
+
+
+def _common_length(a: Sequence[str], b: Sequence[str]) -> int:
     """Length of the longest common subsequence, one machine word per row of the usual table."""
     where: dict[str, int] = {}
     for i, c in enumerate(a):
@@ -73,25 +85,28 @@ def _common_length(a: str, b: str) -> int:
     return len(a) - row.bit_count()
 
 
-def _alike(a: str, b: str) -> float:
-    if a == b:
-        return 1.0
-    grams = {a[i : i + COMMON] for i in range(len(a) - COMMON + 1)}
-    if not any(b[i : i + COMMON] in grams for i in range(len(b) - COMMON + 1)):
+def _alike(one: str, two: str, size_a: int, size_b: int) -> float:
+    """Likeness of two texts of the given sizes, whose signatures' marks stand for equal shares of them."""
+    a, b = ([s[i : i + 2] for i in range(0, len(s), 2)] for s in (one, two))
+    run = max(1, min(COMMON, len(a) // 4, len(b) // 4))
+    runs = {tuple(a[i : i + run]) for i in range(len(a) - run + 1)}
+    if not any(tuple(b[i : i + run]) in runs for i in range(len(b) - run + 1)):
         return 0.0
     # Insertions and deletions cost one each: the distance is what lies outside the common subsequence.
-    return 2 * _common_length(a, b) / (len(a) + len(b))
+    shared = _common_length(a, b) * min(size_a / len(a), size_b / len(b))
+    return min(1.0, 2 * shared / (size_a + size_b))
 
 
 def likeness(a: str, b: str) -> float:
     """How alike two fingerprints are, from 0 to 1; 0 if no block size is common to both."""
     if a == b:
         return 1.0
-    (size_a, one_a, two_a), (size_b, one_b, two_b) = a.split(":"), b.split(":")
-    apart = int(size_a) - int(size_b)
-    if apart == 0:
-        return max(_alike(one_a, one_b), _alike(two_a, two_b))
-    return _alike(one_a, two_b) if apart == 1 else _alike(two_a, one_b) if apart == -1 else 0.0
+    (size_a, top_a, *own), (size_b, top_b, *others) = a.split(":"), b.split(":")
+    of_b = dict(zip(range(int(top_b), -1, -1), others, strict=False))
+    pairs = [(bits, x, of_b[bits]) for bits, x in zip(range(int(top_a), -1, -1), own, strict=False) if bits in of_b]
+    # A few large chunks may agree by chance; single bytes don't.
+    telling = [(x, y) for bits, x, y in pairs if min(len(x), len(y)) >= 2 * (FEW if bits else 1)]
+    return max((_alike(x, y, int(size_a), int(size_b)) for x, y in telling), default=0.0)
 
 
 def fingerprint_column(text: str = "text") -> Column:

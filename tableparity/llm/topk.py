@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, with vectors grouped by length.
 
-Candidates lie in buckets of similar length, longest first. What a query still needs (the score of
+Candidates lie in buckets of similar length, longest first; those of equal length are divided by their ids. What a query still needs (the score of
 its k-th best find so far), divided by its own length and the longest in the bucket, is the least cosine
 that a candidate must have: its local threshold. Above one, the query skips the bucket. If it is high, few
 directions will do, and the query's largest coordinate rules out most candidates; if it is low,
@@ -113,7 +113,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vector: str = "ve
         F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = materialize(rows.withColumn("length", length).repartitionByRange(parts, F.desc("length")), "topk")
+    buckets = materialize(rows.withColumn("length", length).repartitionByRange(parts, F.desc("length"), "vec_id"), "topk")
     asked = materialize(rows.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")), "topk")
     count, width = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = max(width or 0, buckets.agg(F.max(F.size("vector"))).first()[0] or 0)

@@ -167,6 +167,15 @@ def test_top_products_are_those_of_all_pairs(spark, monkeypatch):
     assert topk.top_products(frame.where("vec_id in (0, 1, 2)"), F.col("vec_id") == 0, 5).count() == 2
 
 
+def test_vectors_of_equal_length_are_spread_out(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(topk, "materialize", lambda df, name, write=topk.materialize: kept.append(write(df, name)) or kept[-1])
+    frame = spark.range(4000).select(F.col("id").alias("vec_id"), F.array(F.lit(3.0), F.lit(4.0)).alias("vector"))
+    topk.top_products(frame, F.col("vec_id") < 2, 3)
+    files = kept[0].groupBy(F.input_file_name()).count().collect()
+    assert len(files) >= 6 and max(f["count"] for f in files) < 1200
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert packing.tokenizer_file("a.json") == os.path.join(os.environ["TOKENIZER_DIR"], "a.json")
     assert packing.tokenizer_file("a.json", "/somewhere") == "/somewhere/a.json"
