@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tableparity.llm import mixing, packing, pii, quality, simhash
 from tableparity.llm.queries import END_ID, GOOD_FROM, TOKENIZER
-from tableparity.session import materialize, work_path
+from tableparity.session import materialize, work_tables
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,24 +22,26 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id, a null id last."""
-    numbered = docs.select(*(docs[c] for c in docs.columns), F.monotonically_increasing_id().alias("near_row"),
-                           simhash.fingerprint_column().alias("near_fp"))
+    # The documents' own columns travel as one, so that none can clash with those added here.
+    numbered = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row"),
+                           simhash.fingerprint_column().alias("fp"))
     numbered = materialize(numbered, "near-duplicates")
-    prints = numbered.select("doc_id", "near_row", F.col("near_fp").alias("fp"))
-    found = simhash.near_duplicates(prints)
+    found = simhash.near_duplicates(numbered.select("doc.doc_id", "row", "fp"))
     kept = (
         found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy(F.coalesce("component_id", "fp"), F.col("component_id").isNull())
-        .agg(F.min("near_row").alias("near_row"))
-        .select("near_row")
+        .agg(F.min("row").alias("row"))
+        .select("row")
     )
-    return numbered.join(kept, "near_row", "left_semi").select(*docs.columns)
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind; `n_chars` follows the new text."""
+    """Replace personal data by the name of its kind; `n_chars`, if there is one, follows the new text."""
     clean = docs.withColumn("text", pii.redacted())
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each stage's output is written and read again."""
+    """Apply all stages to the documents of a folder; each stage's output is written and read again.
+
+    Only the last stage's output is kept.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        path = work_path(spark, "corpus")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    *earlier, (_, last) = STAGES
+    with work_tables(spark) as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir), "corpus")
+        return materialize(last(spark, docs, sf_dir), "corpus")
