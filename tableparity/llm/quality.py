@@ -7,27 +7,37 @@ minimises the non-negative unbiased risk
 
 where `prior` is the estimated share of good texts on the web. The second term estimates the risk
 on bad texts without ever seeing one marked as bad; keeping it from going below zero stops the
-model from overfitting. A text is described by how its kinds of characters follow each other
-(letters, digits, separators, symbols), by its length and by how much it repeats itself, so the
-features work in any language and have a fixed size.
+model from overfitting. With the squared loss, the risk of a linear model depends on the web only
+through the means and products of its features. These are summed over all documents in one pass,
+as whole numbers, so the model is the same however the documents are partitioned.
+
+A text is described by how its kinds of characters follow each other (letters, digits, separators,
+symbols), by its length and by how much it repeats itself, so the features work in any language and
+have a fixed size.
+
+Labels of bad texts serve two ends outside the risk: the prior is the share of good texts among the
+labelled ones, which were not picked for their quality, and the final line turns margins into
+probabilities.
 
 Null texts count as empty; an empty text gets a score like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableparity.llm.labels import fit_line, sigmoid, training_texts
 
-#: Labelled texts, and as many unlabelled ones, that a model is fitted on at most.
+#: Labelled texts that a model is fitted on at most.
 SAMPLE = 20_000
 
 KINDS = 16
@@ -82,47 +92,105 @@ class QualityModel:
         return sigmoid(self.slope * self.margins(features(texts)) + self.offset)
 
 
-def fit_non_negative_risk(
-    good: np.ndarray, web: np.ndarray, prior: float, steps: int = 400, rate: float = 0.02, decay: float = 1e-3
-) -> tuple[np.ndarray, float]:
-    """Weights and bias minimising the non-negative risk with the sigmoid loss, by Adam over the whole sample."""
-    w = np.zeros(good.shape[1] + 1)
-    first, second = np.zeros_like(w), np.zeros_like(w)
-    good, web = (np.hstack([x, np.ones((len(x), 1))]).astype(np.float32) for x in (good, web))
-    for step in range(1, steps + 1):
-        now = w.astype(np.float32)
-        p, u = sigmoid(good @ now), sigmoid(web @ now)
-        # The sigmoid loss of calling x good is 1 - s(x), of calling it bad s(x); both have slope s(1 - s).
-        slope_good, slope_web = (p * (1 - p)) @ good / len(good), (u * (1 - u)) @ web / len(web)
-        bad_risk = u.mean() - prior * p.mean()
-        # Where the estimated risk on bad texts is below zero, step back from it instead.
-        grad = -prior * slope_good + (slope_web - prior * slope_good) if bad_risk >= 0 else prior * slope_good - slope_web
-        grad = grad + decay * w
-        first, second = 0.9 * first + 0.1 * grad, 0.999 * second + 0.001 * grad**2
-        w = w - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return w[:-1], float(w[-1])
+#: Features are rounded to this part of one before they are multiplied and summed.
+GRAIN = 4096
+#: Texts whose features are held at a time.
+BATCH = 4096
+_UPPER = np.triu_indices(WIDTH + 1)
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Means of texts' features and of the products of each two."""
+
+    mean: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> Moments:
+        return cls(x.mean(0), x.T @ x / len(x))
+
+    def standardised(self, mean: np.ndarray, scale: np.ndarray) -> Moments:
+        shift = np.outer(self.mean, mean)
+        return Moments((self.mean - mean) / scale, (self.products - shift - shift.T + np.outer(mean, mean)) / np.outer(scale, scale))
+
+    def risk(self, side: int) -> tuple[np.ndarray, np.ndarray]:
+        """(Q, q) of the mean loss (side - output)^2 / 4 over the texts; side is 1 for calling them good, -1 for bad.
+
+        For the model v (weights, then bias) it is v'Qv / 2 - q'v + 1/4.
+        """
+        mean = np.append(self.mean, 1.0)
+        return np.vstack([np.column_stack([self.products, self.mean]), mean]) / 2, side * mean / 2
+
+
+def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of products of each two features of the column `text`; a constant feature gives the plain sums and the count."""
+    total = np.zeros((WIDTH + 1, WIDTH + 1))
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH):
+            texts = [text or "" for text in batch.column("text").slice(start, BATCH).to_pylist()]
+            # Whole numbers in doubles: exact, and fast to multiply.
+            x = np.column_stack([np.rint(features(texts).astype(float) * GRAIN), np.ones(len(texts))])
+            total += x.T @ x
+    sums = total[_UPPER].astype(np.int64)
+    seen = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(sums[seen])], names=["cell", "total"])
+
+
+def web_moments(docs: DataFrame) -> Moments | None:
+    """The moments of all texts; None if there are none."""
+    cells = docs.select("text").mapInArrow(sum_products, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total"))
+    upper = np.zeros(len(_UPPER[0]))
+    for row in cells.collect():
+        upper[row.cell] = row.total
+    if not upper[-1]:
+        return None
+    full = np.zeros((WIDTH + 1, WIDTH + 1))
+    full[_UPPER] = upper / upper[-1]
+    return Moments(full[:-1, -1] / GRAIN, (full + np.triu(full, 1).T)[:-1, :-1] / GRAIN**2)
+
+
+def fit_non_negative_risk(good: Moments, web: Moments, prior: float, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and bias with the smallest non-negative risk.
+
+    max(0, bad) is the largest share * bad for a share from 0 to 1. For each share the risk is a convex
+    quadratic, solved directly; the sought share is 1, or else the one whose solution has no risk on bad texts.
+    """
+    (good_q, good_plus), (_, good_minus) = good.risk(1), good.risk(-1)
+    web_q, web_minus = web.risk(-1)
+    bad_q, bad_line, bad_fixed = web_q - prior * good_q, web_minus - prior * good_minus, (1 - prior) / 4
+    ridge = decay * np.eye(len(good_plus))
+
+    def solve(share: float) -> tuple[np.ndarray, float]:
+        v = np.linalg.solve(prior * good_q + share * bad_q + ridge, prior * good_plus + share * bad_line)
+        return v, v @ bad_q @ v / 2 - bad_line @ v + bad_fixed
+
+    v, bad = solve(1.0)
+    low, high = 0.0, 1.0
+    while bad < 0 and high - low > 1e-9:
+        middle = (low + high) / 2
+        v, risk = solve(middle)
+        low, high = (middle, high) if risk > 0 else (low, middle)
+    return v[:-1], float(v[-1])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit on at most `sample` labelled texts outside the held-out fold and as many unlabelled ones.
+    """Fit on all texts as the web, and on at most `sample` labelled ones outside the held-out fold.
 
-    The prior is the share of good texts among the labelled ones. Without labels of both kinds the
-    model scores every text alike.
+    Without labels of both kinds the model scores every text alike.
     """
     marked = training_texts(docs, labels, "quality", sample).select("label", _features_of("text").alias("x")).collect()
-    web = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    chosen = web.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample).distinct()
-    plain = web.join(F.broadcast(chosen), "doc_id").select(_features_of("text").alias("x"))
     label = np.array([row.label for row in marked], float)
-    if not 0 < label.sum() < len(label):
+    web = web_moments(docs) if 0 < label.sum() < len(label) else None
+    if web is None:
         flat = np.zeros(WIDTH)
         return QualityModel(flat, flat + 1, flat, 0.0, 1.0, 0.0)
-    x = np.array([np.frombuffer(row.x, np.float32) for row in marked])
-    u = np.array([np.frombuffer(row.x, np.float32) for row in plain.toLocalIterator()] or [x[0]])
-    mean, scale = u.mean(0), u.std(0) + 1e-2
-    prior = float(label.mean())
-    weights, bias = fit_non_negative_risk((x[label > 0] - mean) / scale, (u - mean) / scale, prior)
-    slope, offset = fit_line((x - mean) / scale @ weights + bias, label)
+    x = np.array([np.frombuffer(row.x, np.float32) for row in marked]).astype(float)
+    mean = web.mean
+    scale = np.sqrt(np.maximum(np.diag(web.products) - mean**2, 0)) + 1e-2
+    x = (x - mean) / scale
+    weights, bias = fit_non_negative_risk(Moments.of(x[label > 0]), web.standardised(mean, scale), float(label.mean()))
+    slope, offset = fit_line(x @ weights + bias, label)
     return QualityModel(mean, scale, weights, bias, slope, offset)
 
 

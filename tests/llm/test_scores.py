@@ -86,12 +86,36 @@ def test_all_disguised_words_are_restored():
 def test_non_negative_risk_needs_no_bad_examples():
     r = np.random.default_rng(5)
     good, bad = r.normal(2, 1, (400, 2)), r.normal(-2, 1, (400, 2))
-    weights, bias = quality.fit_non_negative_risk(good[:200], np.vstack([good[200:], bad[:200]]), 0.5)
+    weights, bias = quality.fit_non_negative_risk(quality.Moments.of(good[:200]), quality.Moments.of(np.vstack([good[200:], bad[:200]])), 0.5)
     assert ((good @ weights + bias > 0).mean() > 0.95) and ((bad @ weights + bias < 0).mean() > 0.95)
     slope, offset = fit_line(np.array([-1.0, -2, 1, 2]), np.array([0.0, 0, 1, 1]))
     assert np.isfinite([slope, offset]).all() and slope > 0
 
 
+def test_risk_is_the_smallest_also_where_it_is_clipped():
+    r = np.random.default_rng(7)
+    clipped = 0
+    for n_good, prior in [(6, 0.9), (8, 0.7), (300, 0.5), (300, 0.2)]:
+        good, web = r.normal(1, 1, (n_good, 4)), np.vstack([r.normal(1, 1, (30, 4)), r.normal(-1, 1, (30, 4))])
+        loss = lambda x, v, side: ((side - x @ v[:-1] - v[-1]) ** 2).mean() / 4
+        bad = lambda v: loss(web, v, -1) - prior * loss(good, v, -1)
+        risk = lambda v: prior * loss(good, v, 1) + max(0, bad(v)) + 1e-3 * v @ v / 2
+        best = np.append(*quality.fit_non_negative_risk(quality.Moments.of(good), quality.Moments.of(web), prior))
+        clipped += abs(bad(best)) < 1e-6
+        assert all(risk(best) <= risk(best + step) + 1e-7 for size in (1e-3, 0.1, 1) for step in r.normal(0, size, (500, 5)))
+    assert clipped
+
+
+def test_web_moments_cover_every_text_however_partitioned(spark):
+    rows = made_up_rows()
+    frame = spark.createDataFrame(rows, DOCS)
+    one, many = quality.web_moments(frame.coalesce(1)), quality.web_moments(frame.repartition(7))
+    assert (one.mean == many.mean).all() and (one.products == many.products).all()
+    plain = quality.Moments.of(quality.features([row[1] or "" for row in rows]).astype(float))
+    assert np.allclose(one.mean, plain.mean, atol=2e-4) and np.allclose(one.products, plain.products, atol=1e-3)
+    assert quality.web_moments(frame.limit(0)) is None
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 
