@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,8 +43,8 @@ STANDS_FOR = {
 #: Log-probability of writing a sign for a letter, of a sign that means itself, of stretching a letter, and of a
 #: separator inside a word.
 DISGUISE, LITERAL, STRETCH, SPACING = -1.0, -2.0, -0.5, -1.0
-#: Longest word that is decoded, repeated characters left out; longer ones are no disguised words.
-LONGEST = 40
+#: Steps after which a long word's best path is settled: as soon as a single one is left, and at the latest ten times later.
+SETTLE = 1000
 
 _SIGNS = re.escape("".join(STANDS_FOR))
 _STANDS = re.compile(f"[{_SIGNS}]")
@@ -95,26 +96,36 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return model_of_counts(counts)
 
 
+#: One step of the lattice: pieces of text, the letter numbers that they add (0 ends a word) and their cost.
+Choices = list[tuple[str, tuple[int, ...], float]]
+
+
+@lru_cache(10_000)
+def choices(char: str, times: int) -> list[Choices]:
+    """The steps that a run of one character adds to the lattice."""
+    if char in LETTERS:
+        code = LETTERS.index(char) + 1
+        return [[(char, (code,), 0.0)]] * times if times <= 2 else [[(char * n, (code,) * n, STRETCH) for n in (1, 2)]]
+    if char in STANDS_FOR:
+        known = [(c, LETTERS.index(c) + 1) for c in STANDS_FOR[char]]
+        if times <= 2:
+            return [[(" ", (0,), LITERAL), *((c, (code,), DISGUISE) for c, code in known)]] * times
+        return [[(" ", (0,), LITERAL), *((c * n, (code,) * n, DISGUISE + STRETCH) for c, code in known for n in (1, 2))]]
+    return [[(" ", (0,), 0.0), ("", (), SPACING * min(times, 3))]]
+
+
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one in lower case; several words have spaces between them."""
-    # Each step offers pieces of text, the letter numbers that they add (0 ends a word) and their cost.
-    steps: list[list[tuple[str, tuple[int, ...], float]]] = []
-    for m in re.finditer(r"(.)\1*", _plain(word), re.DOTALL):
-        char, times = m[1], len(m[0])
-        if char in LETTERS:
-            code = LETTERS.index(char) + 1
-            steps += [[(char, (code,), 0.0)]] * times if times <= 2 else [[(char * n, (code,) * n, STRETCH) for n in (1, 2)]]
-        elif char in STANDS_FOR:
-            known = [(c, LETTERS.index(c) + 1) for c in STANDS_FOR[char]]
-            if times <= 2:
-                steps += [[(" ", (0,), LITERAL), *((c, (code,), DISGUISE) for c, code in known)]] * times
-            else:
-                steps.append([(" ", (0,), LITERAL), *((c * n, (code,) * n, DISGUISE + STRETCH) for c, code in known for n in (1, 2))])
-        else:
-            steps.append([(" ", (0,), 0.0), ("", (), SPACING * min(times, 3))])
+    """The likeliest plain word behind a disguised one in lower case; several words have spaces between them.
+
+    Time and memory grow with the word's length only, so words of any length are restored.
+    """
+    runs = re.finditer(r"(.)\1*", _plain(word), re.DOTALL)
+    steps = chain(chain.from_iterable(choices(m[1], len(m[0])) for m in runs), [[("", (0,), 0.0)]])
+    settled: list[str] = []
+    waiting = 0
     # Paths are linked lists, so that long runs take no longer for each step.
     best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
-    for options in [*steps, [("", (0,), 0.0)]]:
+    for options in steps:
         reached: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, path) in best.items():
             for text, codes, cost in options:
@@ -126,11 +137,21 @@ def restore(word: str, model: np.ndarray) -> str:
                 if total > reached.get((x, y), (-np.inf,))[0]:
                     reached[x, y] = (total, (text, path))
         best = reached
-    path, texts = max(best.values(), key=lambda x: x[0])[1], []
+        waiting += 1
+        if waiting >= SETTLE and (len(best) == 1 or waiting >= 10 * SETTLE):
+            state, (_, path) = max(best.items(), key=lambda x: x[1][0])
+            settled.append(_text_of(path))
+            best, waiting = {state: (0.0, ())}, 0
+    settled.append(_text_of(max(best.values(), key=lambda x: x[0])[1]))
+    return " ".join("".join(settled).split())
+
+
+def _text_of(path: tuple) -> str:
+    texts = []
     while path:
         texts.append(path[0])
         path = path[1]
-    return " ".join("".join(reversed(texts)).split())
+    return "".join(reversed(texts))
 
 
 def _clues(word: str) -> tuple[str, ...]:
@@ -150,8 +171,7 @@ class ToxicityModel:
         """The plain words behind a lower-case word, or a run of spaced characters: without signs at the edges, disguises undone."""
         core = word if word.isalpha() else word.strip(_EDGES)
         spaced = _SPACED.fullmatch(word)
-        if (len(word) <= LONGEST or spaced) and _LETTER.search(word) and (
-                spaced or _STRETCHED.search(core) or (not word.isalpha() and _STANDS.search(word))):
+        if _LETTER.search(word) and (spaced or _STRETCHED.search(core) or (not word.isalpha() and _STANDS.search(word))):
             restored = restore(word, self.characters)
             if restored != _plain(core):
                 return restored.split()
@@ -177,64 +197,79 @@ class _Weights(dict):
 
     def __missing__(self, word: str) -> float:
         weight = max((self.model.weights.get(clue, 0.0) for plain in self.model.clean(word) for clue in _clues(plain)), default=0.0)
-        if len(word) <= LONGEST:
+        if len(word) <= REMEMBERED_LENGTH:
             self[word] = weight
         return weight
 
 
-#: Words that a task remembers before it starts afresh.
+#: Words that a task remembers before it starts afresh, and their length; longer ones seldom come again.
 REMEMBERED = 300_000
+REMEMBERED_LENGTH = 40
 
 
-def score_texts(model: ToxicityModel, texts: list[str | None], known: _Weights) -> np.ndarray:
-    top = np.zeros(len(texts))
-    for i, text in enumerate(texts):
-        if len(known) > REMEMBERED:
-            known.clear()
-        top[i] = max(map(known.__getitem__, model.words(text or "")), default=0.0)
-    return sigmoid(model.slope * top + model.offset)
-
-
-def learn_clues(marked: list[tuple[str, int]] | DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """Fill in the model's weights from (text, label) pairs; copies of a text count once."""
-    def rows(label: int) -> Iterator[str]:
-        seen = set()
-        source = marked.where(F.col("label") == label).toLocalIterator() if isinstance(marked, DataFrame) else (
-            m for m in marked if m[1] == label)
-        for text, _ in source:
-            if hash(text) not in seen:
-                seen.add(hash(text))
-                yield text
-
-    clean = lru_cache(REMEMBERED)(model.clean)
-    toxic, others, n_toxic, n_clean = Counter(), Counter(), 0, 0
-    for text in rows(1):
-        toxic.update(model.clues(text, clean))
-        n_toxic += 1
-    often = {clue for clue, n in toxic.items() if n >= 2}
-    for text in rows(0):
-        others.update(often & model.clues(text, clean))
-        n_clean += 1
+def top_weights(model: ToxicityModel, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The weight of each text's most telling word."""
+    known = _Weights(model)
+    for texts in batches:
+        top = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            if len(known) > REMEMBERED:
+                known.clear()
+            top[i] = max(map(known.__getitem__, model.words(text or "")), default=0.0)
+        yield pd.Series(top)
+
+
+def count_clues(marked: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(clue, toxic, others): how many toxic texts and how many others hold each clue; only clues of two toxic texts or more."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        remembered = lru_cache(REMEMBERED)(model.clean)
+        clean = lambda word: (remembered if len(word) <= REMEMBERED_LENGTH else model.clean)(word)
+        toxic, others = Counter(), Counter()
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                (toxic if label else others).update(model.clues(text, clean))
+        clues = list(toxic | others)
+        yield pd.DataFrame({"clue": clues, "toxic": [toxic[c] for c in clues], "others": [others[c] for c in clues]})
+
+    counts = marked.select("text", "label").mapInPandas(count, "clue string, toxic long, others long")
+    return counts.groupBy("clue").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others")).where("toxic >= 2")
+
+
+def learn_clues(marked: DataFrame, model: ToxicityModel) -> ToxicityModel:
+    """Fill in the model's weights from different texts and their labels (1 toxic, 0 not); only counts reach the driver."""
+    texts = {row.label: row["count"] for row in marked.groupBy("label").count().collect()}
+    n_toxic, n_clean = texts.get(1, 0), texts.get(0, 0)
     if not n_toxic or not n_clean:
         return model
     # Log-odds against the base rate, pulled towards it as if each clue had also been seen in a few other documents.
     rate = n_toxic / (n_toxic + n_clean)
-    for clue in often:
-        t, c = toxic[clue], others[clue]
+    for clue, t, c in count_clues(marked, model).collect():
         odds = np.log((t + rate) / (c + 1 - rate)) - np.log(rate / (1 - rate))
         spread = np.sqrt(1 / (t + rate) + 1 / (c + 1 - rate))
         if odds - 2 * spread > 1:
             model.weights[clue] = float(odds - spread)
-    known = _Weights(model)
-    tops = [(max(map(known.__getitem__, model.words(text)), default=0.0), label) for label in (0, 1) for text in rows(label)]
-    model.slope, model.offset = fit_line(*np.array(tops, float).T)
+    tops = marked.select(_top_weight(model, "text").alias("top"), "label").groupBy("top", "label").count().sort("top", "label").collect()
+    model.slope, model.offset = fit_line(*np.repeat([(r.top, r.label) for r in tops], [r["count"] for r in tops], axis=0).T)
     return model
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit the character model on all texts, the telling words on at most `sample` labelled ones outside the held-out fold."""
-    marked = materialize(training_texts(docs, labels, "toxic", sample), "toxicity")
-    return learn_clues(marked, ToxicityModel(character_model(docs)))
+    """Fit the character model on all texts, the telling words on at most `sample` labelled ones outside the held-out fold.
+
+    Copies of a text with the same label count once.
+    """
+    marked = training_texts(docs, labels, "toxic", sample).where("label IN (0, 1)")
+    marked = marked.withColumn("digest", F.sha2("text", 256)).dropDuplicates(["digest", "label"])
+    return learn_clues(materialize(marked, "toxicity"), ToxicityModel(character_model(docs)))
+
+
+def _top_weight(model: ToxicityModel, text: str) -> Column:
+    @F.pandas_udf(T.DoubleType())
+    def top(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return top_weights(model, batches)
+
+    return top(F.col(text))
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
@@ -242,8 +277,7 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
 
     @F.pandas_udf(T.DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _Weights(model)
-        for texts in batches:
-            yield pd.Series(score_texts(model, list(texts), known))
+        for top in top_weights(model, batches):
+            yield pd.Series(sigmoid(model.slope * top.to_numpy() + model.offset))
 
     return score(F.col(text))

@@ -1,5 +1,6 @@
 """Quality and toxicity classifiers and personal data: small texts made up for the tests, odd rows included."""
 
+import itertools
 import re
 
 import numpy as np
@@ -83,6 +84,31 @@ def test_all_disguised_words_are_restored():
     assert found("bench! (read) day") == {"bench", "read", "day"}
 
 
+def test_words_of_any_length_are_restored():
+    model = toxicity.ToxicityModel(letter_model(PLAIN))
+    joined = "what_a_bl0ckh3ad_he_is_" + "and_you_are_an_" * 12
+    assert "blockhead" in model.clean(joined + "1d1ot") and "idiot" in model.clean(joined + "1d1ot")
+    # Long enough for the best path to be settled many times, with and without letters in between.
+    assert model.clean("what_a_bl0ckh3ad_he_is_" * 2000).count("blockhead") == 2000
+    assert "blockhead" in model.clean("1047" * 10_000 + "_what_a_bl0ckh3ad")
+
+
+def test_restored_word_is_the_best_of_all_paths():
+    letters = letter_model(PLAIN)
+    r = np.random.default_rng(8)
+    for _ in range(300):
+        word = "".join(r.choice(list("abdeiost0134$!_"), r.integers(1, 7)))
+        steps = [step for m in re.finditer(r"(.)\1*", word) for step in toxicity.choices(m[1], len(m[0]))]
+        totals = {}
+        for path in itertools.product(*steps, [("", (0,), 0.0)]):
+            codes = [0, 0, *(code for _, added, _ in path for code in added)]
+            total = sum(cost for *_, cost in path) + sum(
+                float(letters[x, y, z]) for x, y, z in zip(codes, codes[1:], codes[2:]) if y or z)
+            text = " ".join("".join(text for text, *_ in path).split())
+            totals[text] = max(total, totals.get(text, -np.inf))
+        assert totals[toxicity.restore(word, letters)] >= max(totals.values()) - 1e-6
+
+
 def test_non_negative_risk_needs_no_bad_examples():
     r = np.random.default_rng(5)
     good, bad = r.normal(2, 1, (400, 2)), r.normal(-2, 1, (400, 2))
