@@ -51,6 +51,20 @@ def test_word_table_gives_the_tokenizers_ids():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_strings_met_before_are_not_merged_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    path = packing.tokenizer_file("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = tokens.TokenEncoder(file.read())
+    merged, merge = [], encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda strings: merged.extend(strings) or merge(strings))
+    plain, long = Tokenizer.from_file(path), "x1" * tokens.LONGEST
+    for text in ("It's new, it's", "new, IT'S\xa0new,", f"{long} a b c d", f"a b {long}", "it's"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    # A very long string isn't remembered, and a full memory starts afresh.
+    assert merged == ["new,", "it's", long, "a", "b", "c", "d", long, "it's"]
+
+
 def test_pieces_join_to_whole_documents_without_gaps(spark):
     rows = [(i, "some words to pack, " * (i % 40), "x") for i in range(200)] + [(None, None, None), (7, "again", None), (900, "long " * 9000, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, part string").repartition(6)
