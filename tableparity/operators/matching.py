@@ -2,6 +2,9 @@
 
 For each key that both tables have, a column's content is its set of values, held as one digest. Two columns agree in a
 key if their contents do. Partners are chosen so that their agreements add up to the most.
+
+Rows are moved once, to the task of their key, with eight bytes for each value. There they are compared, and only the
+numbers of agreements go on.
 """
 
 from __future__ import annotations
@@ -11,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableparity.functions.values import DEFAULT_PRECISION, normalize_float_sql, q
-from tableparity.operators.reconcile import EXACT_JSON
+from tableparity.operators.reconcile import EXACT_JSON_SQL
 from tableparity.sources.columns import FLOAT, NUMBER, schema_columns, type_label
 
+#: Rows that meet in one task, few enough for their values to fit in its memory.
+TOGETHER = 100_000
+
 
 def _value_sql(df: DataFrame, column: str, precision: int) -> str:
     """A value as text that equals another column's text exactly if both hold the same: by value for numbers, else within one type."""
@@ -22,42 +28,49 @@ def _value_sql(df: DataFrame, column: str, precision: int) -> str:
     if spec is not None and spec.family in (NUMBER, FLOAT):
         number = normalize_float_sql(x, precision) if spec.family == FLOAT else f"round({x}, {precision})"
         return f"concat('number ', coalesce(CAST(try_cast({number} AS DECIMAL(38,{precision})) AS STRING), CAST({number} AS STRING)))"
-    options = ", ".join(f"'{k}', '{v.replace(chr(39), chr(92) + chr(39))}'" for k, v in EXACT_JSON.items())
     kind = type_label(df.schema[column].dataType) or df.schema[column].dataType.simpleString()
-    return f"CASE WHEN {x} IS NOT NULL THEN concat('{kind} ', to_json(named_struct('v', {x}), map({options}))) END"
+    return f"CASE WHEN {x} IS NOT NULL THEN concat('{kind} ', to_json(named_struct('v', {x}), {EXACT_JSON_SQL})) END"
 
 
-def agreements(prod: DataFrame, qa: DataFrame, key: str, precision: int = DEFAULT_PRECISION) -> tuple[list[str], list[str], np.ndarray]:
-    """Columns of both tables but the key, and the agreement (0 to 1) of each PROD (row) with each QA column.
-
-    It is the number of keys in which both have the same values, over those in which one has any. NULL is no value.
-    """
+def _agreeing_keys(prod: DataFrame, qa: DataFrame, key: str, precision: int) -> tuple[list[str], list[str], DataFrame]:
+    """Columns of both tables but the key, and for each pair (`i`, `j`) in how many keys they are the `same` or either has values."""
+    spark = prod.sparkSession
     sides, names = [], []
     for side, df in enumerate((prod, qa)):
         columns = [c for c in df.columns if c != key]
-        cells = ", ".join(f"named_struct('c', {i}, 'v', md5({_value_sql(df, c, precision)}))" for i, c in enumerate(columns))
+        values = ", ".join(f"CASE WHEN {q(c)} IS NOT NULL THEN xxhash64({_value_sql(df, c, precision)}) END" for c in columns)
         names.append(columns)
-        sides.append(df.where(F.col(q(key)).isNotNull()).selectExpr(f"{q(key)} AS k", f"{side} AS side", f"inline(array({cells}))"))
-    # Repeated values count once; adding the rest up gives a digest of the set in any order.
-    values = sides[0].union(sides[1]).distinct()
-    part = lambda at: F.sum(F.conv(F.substring("v", at, 15), 16, 10).cast("decimal(38,0)"))
-    contents = values.groupBy("k", "side", "c").agg(F.concat_ws(" ", part(1), part(16)).alias("v"))
+        sides.append(df.where(F.col(q(key)).isNotNull()).selectExpr(f"{q(key)} AS k", f"{side} AS side", f"array({values}) AS v"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (prod.count() + qa.count()) // TOGETHER + 1)
+    rows = sides[0].union(sides[1]).repartition(tasks, "k")
+    # Repeated values count once; combining the rest gives a digest of the set in any order.
+    values = rows.select("k", "side", F.posexplode("v").alias("c", "v")).distinct()
+    contents = values.groupBy("k", "side", "c").agg(F.bit_xor("v").alias("v"))
     of_side = lambda side: F.collect_list(F.when(F.col("side") == side, F.struct("c", "v")))
-    # At most one entry for each column; an empty set has an empty digest.
+    # At most one entry for each column; an empty set has no digest.
     keys = contents.groupBy("k").agg(of_side(0).alias("p"), of_side(1).alias("q")).where("size(p) > 0 AND size(q) > 0").selectExpr(
-        "filter(p, x -> x.v <> '') AS p", "filter(q, x -> x.v <> '') AS q")
-    same = np.zeros((len(names[0]), len(names[1])))
-    matched = keys.select("q", F.inline("p")).selectExpr("c AS p", "explode(transform(filter(q, x -> x.v = v), x -> x.c)) AS q")
-    for row in matched.groupBy("p", "q").count().collect():
-        same[row.p, row.q] = row["count"]
-    # Whether one of two columns has values depends only on which columns have any, and few such patterns occur.
-    filled = np.zeros_like(same)
-    patterns = keys.selectExpr("array_sort(transform(p, x -> x.c)) AS p", "array_sort(transform(q, x -> x.c)) AS q").groupBy("p", "q").count()
-    for row in patterns.toLocalIterator():
-        has_p, has_q = np.zeros(len(names[0]), bool), np.zeros(len(names[1]), bool)
-        has_p[row.p], has_q[row.q] = True, True
-        filled += row["count"] * (has_p[:, None] | has_q[None, :])
-    return names[0], names[1], np.divide(same, filled, out=np.zeros_like(same), where=filled > 0)
+        "filter(p, x -> x.v IS NOT NULL) AS p", "filter(q, x -> x.v IS NOT NULL) AS q")
+    # Whether one of two columns has values depends only on which columns have any, so equal patterns of these are counted first.
+    pairs = "flatten(transform(p, x -> transform(filter(q, y -> y.v = x.v), y -> named_struct('same', true, 'p', array(x.c), 'q', array(y.c)))))"
+    pattern = "named_struct('same', false, 'p', array_sort(transform(p, x -> x.c)), 'q', array_sort(transform(q, x -> x.c)))"
+    found = keys.selectExpr(f"inline(concat({pairs}, array({pattern})))").groupBy("same", "p", "q").agg(F.count("*").alias("n"))
+    every = [f"sequence(0, {len(columns) - 1})" for columns in names]
+    either = (f"flatten(transform({every[0]}, i -> transform(filter({every[1]}, j -> array_contains(p, i) OR array_contains(q, j)), "
+              "j -> named_struct('i', i, 'j', j))))")
+    counts = found.selectExpr("same", "n", f"inline(CASE WHEN same THEN array(named_struct('i', p[0], 'j', q[0])) ELSE {either} END)")
+    return names[0], names[1], counts.groupBy("same", "i", "j").agg(F.sum("n").alias("n"))
+
+
+def agreements(prod: DataFrame, qa: DataFrame, key: str, precision: int = DEFAULT_PRECISION) -> tuple[list[str], list[str], np.ndarray]:
+    """Columns of both tables but the key, and the agreement (0 to 1) of each PROD (row) with each QA column.
+
+    It is the number of keys in which both have the same values, over those in which one has any. NULL is no value.
+    """
+    left, right, counts = _agreeing_keys(prod, qa, key, precision)
+    same, filled = np.zeros((2, len(left), len(right)))
+    for row in counts.collect():
+        (same if row.same else filled)[row.i, row.j] = row.n
+    return left, right, np.divide(same, filled, out=np.zeros_like(same), where=filled > 0)
 
 
 def best_partners(weights: np.ndarray) -> dict[int, int]:

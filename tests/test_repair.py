@@ -64,6 +64,15 @@ def test_renamed_columns_are_matched_by_content(spark):
     assert got == {("N", "C2"): 2 / 3, ("T", "C1"): 2 / 3, ("F", "C3"): 1.0, ("D", None): None, (None, "C4"): None}
 
 
+def test_matching_moves_each_row_once(spark):
+    frame = spark.createDataFrame([(1, 5, "x"), (1, 5, "y"), (2, None, None)], "id int, n int, t string")
+    *_, counts = matching._agreeing_keys(frame, frame, "id", 3)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    # The rows by key; then only numbers of keys, by pattern and by pair.
+    assert plan.count("Exchange hashpartitioning(k#") == 1 and plan.count("Exchange") == 3
+    assert {(r.same, r.i, r.j): r.n for r in counts.collect()} == {(True, 0, 0): 1, (True, 1, 1): 1, **{(False, i, j): 1 for i in (0, 1) for j in (0, 1)}}
+
+
 def test_slices_equal_a_plain_search(spark):
     r = random.Random(3)
     rows = [(i % 60, r.choice(["it's", "b\\c", None]), r.choice([True, False, None]), r.choice([None, dt.date(2026, 1, 5), dt.date(2026, 2, 28)])) for i in range(90)]
