@@ -1,6 +1,7 @@
 """Key search, column matching, faulty slices, resyncing and fault series, against plain versions."""
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 from itertools import combinations, permutations
@@ -12,6 +13,7 @@ from test_readiness import pair, store_of
 
 from tableparity.operators import keys, matching, reconcile, resync, slices
 from tableparity.operators.readiness import fault_history
+from tableparity.session import checkpoint_root
 
 NAN = float("nan")
 
@@ -42,6 +44,19 @@ def test_keys_of_one_row_and_of_none(spark):
     assert [tuple(r) for r in keys.table_keys({"t": one}, excluded=("b",)).collect()] == [("T", "A", 1, 1)]
 
 
+def test_key_search_keeps_no_copy_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(keys, "SAMPLE", 5)
+    before = set(os.listdir(checkpoint_root(spark)))
+    frame = spark.range(300).select((F.col("id") % 20).alias("a"), (F.col("id") / 20).cast("int").alias("b"), F.when(F.col("id") > 0, 1).alias("c"))
+    assert keys.smallest_keys(frame.union(frame.limit(7))) == ([["a", "b"]], 7)
+    assert set(os.listdir(checkpoint_root(spark))) == before
+
+
+def test_nulls_inside_values_keep_their_place(spark):
+    rows = spark.createDataFrame([([1, None],), ([None, 1],), ([1],), ([1],)], "a array<int>")
+    assert keys.smallest_keys(rows) == ([["a"]], 1)
+
+
 def test_partners_add_up_to_the_most():
     r = np.random.default_rng(2)
     for shape in ((3, 4), (4, 4), (5, 3)) * 20:
