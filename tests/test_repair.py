@@ -127,6 +127,19 @@ def test_resync_changes_only_what_differs(spark, monkeypatch):
     assert Counter((r.id, r.loaded, r.batch) for r in rows if r.id in (1, 3)) == Counter([(1, 5, 1), *[(3, i, 1) for i in range(4)], *[(3, 7, None)] * 5])
 
 
+def test_copies_are_taken_by_number_however_rows_arrive(spark):
+    place = F.udf(lambda i: random.randrange(50), "int").asNondeterministic()
+    rows = spark.range(4000).select("id", (F.col("id") % 4).cast("string").alias("digest")).repartition(5, place("id"))
+    wanted = spark.createDataFrame([(str(i), 200 * i + 137) for i in range(4)], "digest string, n long")
+    # Each use of the rows computes them anew, as happens in large plans.
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        taken = resync._take(rows, wanted).where("taken").groupBy("digest").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert {r.digest: r["count"] for r in taken} == {str(i): 200 * i + 137 for i in range(4)}
+
+
 def test_fault_series_end_where_a_run_passes(spark):
     rows = (pair(1, "A", 1, 2) + pair(2, "A", 1, 2) + pair(3, "A", 5, 6, "x > 1") + pair(4, "A", 1, 2) + pair(5, "A", 1, 1) + pair(7, "A", 0, 3)
             + pair(5, "B", 1, 1) + [(7, "QA_DB", "T", "B", 0, None, 3)])
