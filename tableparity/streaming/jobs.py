@@ -27,13 +27,18 @@ from tableparity.sources.store import ProfileStore
 from tableparity.sources.warehouse import read_parquet_table
 
 PRECISION = 3
+# Size of the files that a batch takes at most; a larger file is a batch of its own.
+BATCH_BYTES = 2 << 30
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet table `name` in `folder` read as a file stream (new files are new input)."""
+def table_stream(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet table `name` in `folder` read as a file stream (new files are new input).
+
+    Files are taken together up to `bytes_per_batch`: every batch has a fixed cost, whatever the size of its files.
+    """
     schema = read_parquet_table(spark, folder, name).schema
     return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{folder.rstrip('/')}/{name}.parquet*")
     )
 

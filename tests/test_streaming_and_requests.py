@@ -13,7 +13,7 @@ from tableparity.plans.requests import StopRequested, process_requests
 from tableparity.sources.columns import schema_columns
 from tableparity.sources.store import ProfileStore
 from tableparity.sources.warehouse import Warehouse
-from tableparity.streaming.jobs import streaming_profile, table_stream
+from tableparity.streaming.jobs import run_to_table, streaming_profile, table_stream
 
 ROWS = [(1, "a\nb", 1.0004, None), (2, "a\nb", float("nan"), dt.date(2026, 1, 2)), (2, None, 2.5, dt.date(2026, 1, 1)),
         (3, "z", None, dt.date(2026, 1, 3))]
@@ -156,3 +156,13 @@ def test_incomplete_paths_and_unknown_tables_are_rejected(spark):
             split_path(path)
     with pytest.raises(Exception, match="NOTHING"):
         wh.read("PROD_DB", "S", "NOTHING")
+
+
+def test_small_files_share_a_batch_of_a_stream(spark):
+    folder, work = scratch(), scratch()
+    spark.range(40).repartition(6).write.parquet(os.path.join(folder, "loads.parquet"))
+    run_to_table(table_stream(spark, folder, "loads"), "append", f"{work}/checkpoint", f"{work}/rows")
+    assert [n for n in os.listdir(f"{work}/rows") if n.startswith("batch=")] == ["batch=0"]
+    run_to_table(table_stream(spark, folder, "loads", bytes_per_batch=1), "append", f"{work}/checkpoint-small", f"{work}/small")
+    assert len([n for n in os.listdir(f"{work}/small") if n.startswith("batch=")]) == 6
+    assert spark.read.parquet(f"{work}/rows").count() == spark.read.parquet(f"{work}/small").count() == 40
