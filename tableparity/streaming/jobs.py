@@ -2,8 +2,8 @@
 
 Every query keeps its state and progress in a checkpoint folder under `spark.checkpoint.dir`, so a
 restart neither loses nor double-counts input. No watermark is set: late rows are never dropped,
-and the state they need (value counts, per-day totals, seen request ids) is bounded by distinct
-values, days or requests rather than by rows. Runs use `availableNow` triggers, which process all
+and what they keep (each batch's value counts, per-day totals, seen ids) is bounded by the distinct values of
+batches, days, requests or documents rather than by rows. Runs use `availableNow` triggers, which process all
 input present at start in bounded micro-batches and stop; a long-running deployment would use a
 processing-time trigger on the same plans.
 """
@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableparity.functions.values import text_key_sql, value_hash
-from tableparity.operators.cells import slots_of, stack_cells
-from tableparity.operators.profile import descriptor_frame, finish_all
+from tableparity.functions.values import value_hash
+from tableparity.operators.cells import count_cells, slots_of, stack_cells
+from tableparity.operators.profile import descriptor_frame, finish_all, text_extremes
 from tableparity.plans.documents import store_rows_from_docs
 from tableparity.plans.profiling import seeded_store
 from tableparity.session import work_path
 from tableparity.sources import docs
 from tableparity.sources.catalog import base_tables
-from tableparity.sources.columns import FLOAT, schema_columns
+from tableparity.sources.columns import schema_columns
 from tableparity.sources.requests import parse_precision, path_parts
 from tableparity.sources.store import ProfileStore
 from tableparity.sources.warehouse import read_parquet_table
@@ -63,25 +63,36 @@ def run_to_table(df: DataFrame, mode: str, checkpoint: str, target: str) -> None
 
 
 def streaming_profile(stream: DataFrame, specs, precision: int, work: str) -> DataFrame:
-    """Running row, NULL and distinct counts and extremes per column; the result once caught up."""
+    """Running row, NULL and distinct counts and extremes per column; the result once caught up.
+
+    Each batch counts its values and saves the counts under its batch id, so a replayed batch replaces itself.
+    The profile comes from the saved counts alone, however many batches or restarts they took.
+    """
     spark = stream.sparkSession
+    counts, texts = f"{work}/counts", f"{work}/texts"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        count_cells(stack_cells(batch, specs, precision), specs).write.mode("overwrite").parquet(f"{counts}/batch={batch_id}")
+        text_extremes(batch, specs, precision).write.mode("overwrite").parquet(f"{texts}/batch={batch_id}")
+
+    query = (
+        stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(count)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    saved = spark.read.parquet(counts)
     slots = slots_of(specs)
-    cells = stack_cells(stream, specs, precision)
-    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(~F.col("isnull")).alias("nn")]
-    aggs += [c for k in slots if k != "r" for c in (F.min(k).alias(f"min_{k}"), F.max(k).alias(f"max_{k}"))]
-    if any(s.family == FLOAT for s in specs):
-        aggs += [F.min("raw").alias("fmin"), F.max("raw").alias("fmax")]
-    totals = cells.groupBy("ord").agg(*aggs)
-    # Long texts are remembered by digest.
-    keys = [F.expr(text_key_sql(k)).alias(k) if k == "s" else F.col(k) for k in slots]
-    distinct = cells.where(~F.col("isnull")).select("ord", *keys).dropDuplicates().groupBy("ord").agg(
-        F.count(F.lit(1)).alias("distinct"))
-    run_to_table(totals, "complete", f"{work}/checkpoint-totals", f"{work}/totals")
-    run_to_table(distinct, "complete", f"{work}/checkpoint-distinct", f"{work}/distinct")
-    t = spark.read.parquet(f"{work}/totals/current")
-    d = spark.read.parquet(f"{work}/distinct/current")
-    rows = descriptor_frame(spark, specs, precision).join(t, "ord", "left").join(d, "ord", "left")
-    out = finish_all(rows, specs, precision, spark)
+    raw = [f(c).alias(c) for f, c in ((F.min, "raw_min"), (F.max, "raw_max")) if c in saved.columns]
+    values = saved.groupBy("ord", "isnull", *slots).agg(F.sum("cnt").alias("cnt"), *raw)
+    aggs = [F.sum("cnt").alias("n"), F.sum(F.when(~F.col("isnull"), F.col("cnt"))).alias("nn"),
+            F.count_if(~F.col("isnull")).alias("distinct")]
+    # Long texts are counted by digest, so the extremes of texts are kept apart.
+    aggs += [c for k in slots if k not in ("r", "s") for c in (F.min(k).alias(f"min_{k}"), F.max(k).alias(f"max_{k}"))]
+    if raw:
+        aggs += [F.min("raw_min").alias("fmin"), F.max("raw_max").alias("fmax")]
+    extremes = spark.read.parquet(texts).groupBy("ord").agg(F.min("min_s").alias("min_s"), F.max("max_s").alias("max_s"))
+    rows = descriptor_frame(spark, specs, precision).join(values.groupBy("ord").agg(*aggs), "ord", "left")
+    out = finish_all(rows.join(extremes, "ord", "left"), specs, precision, spark)
     return out.select("column_name", "total_tbl_row_count", "null_count", "distinct_values_count",
                       "minimum_value", "maximum_value")
 

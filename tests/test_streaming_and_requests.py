@@ -166,3 +166,14 @@ def test_small_files_share_a_batch_of_a_stream(spark):
     run_to_table(table_stream(spark, folder, "loads", bytes_per_batch=1), "append", f"{work}/checkpoint-small", f"{work}/small")
     assert len([n for n in os.listdir(f"{work}/small") if n.startswith("batch=")]) == 6
     assert spark.read.parquet(f"{work}/rows").count() == spark.read.parquet(f"{work}/small").count() == 40
+
+
+def test_streaming_profile_of_many_batches_reads_the_table_as_one_stream(spark):
+    folder, work = scratch(), scratch()
+    # Values repeat between files, and one text is long enough to be counted by digest.
+    df = spark.createDataFrame([*ROWS, *ROWS, (4, "y" * 500, -0.5, None)], SCHEMA)
+    df.repartition(2).write.parquet(os.path.join(folder, "loads.parquet"))
+    stream = table_stream(spark, folder, "loads", bytes_per_batch=1)
+    profile = streaming_profile(stream, schema_columns(stream), 3, work)
+    assert sorted(map(tuple, profile.collect())) == sorted(map(tuple, profile_table(df, "a.b.c").select(profile.columns).collect()))
+    assert len([n for n in os.listdir(work) if n.startswith("checkpoint")]) == 1
