@@ -106,23 +106,32 @@ def typed_measures(wide: DataFrame) -> list[Column]:
     return out
 
 
-def load_docs(docs: DataFrame, whole_tables: bool = False) -> DataFrame:
-    """Typed measure rows keyed by (run, upper-case database, schema, table, column), with `received_at`.
+def document_measures(docs: DataFrame) -> DataFrame:
+    """The measures of every loadable document as text, with its run, upper-case database, schema and `received_at`."""
+    meta = ("run_id", "table_database", "table_schema", "received_at")
+    named = docs.withColumn("table_database", F.upper("table_database"))
+    return pivot_measures(flatten_docs(named, meta), meta)
+
+
+def latest_measures(measures: DataFrame, whole_tables: bool = False) -> DataFrame:
+    """Typed measure rows keyed by (run, database, schema, table, column), from those of distinct documents.
 
     Where documents repeat a key, the latest received wins, then the larger doc id. With
     `whole_tables` the latest document replaces earlier ones of its table in full, so a column that
     only an earlier one has is gone.
     """
-    meta = ("run_id", "table_database", "table_schema", "received_at")
-    named = docs.withColumn("table_database", F.upper("table_database"))
-    wide = pivot_measures(flatten_docs(named, meta[1:]), meta)
     table = ["run_id", "table_database", "table_schema", "table_name"]
     key = table if whole_tables else [*table, "column_name"]
     w = Window.partitionBy(*key).orderBy(F.col("received_at").desc(), F.col("doc_id").desc())
-    latest = wide.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1)
+    latest = measures.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1)
     return latest.select(*table, "column_name", *typed_measures(latest), "received_at")
 
 
+def load_docs(docs: DataFrame, whole_tables: bool = False) -> DataFrame:
+    """The `latest_measures` of documents, of which repeated ones count once."""
+    return latest_measures(document_measures(docs), whole_tables)
+
+
 def measure_text(col: str) -> Column:
     """A stored measure as document text: counts as digits, decimals with their 10 places."""
     return F.col(col).cast("string")

@@ -163,24 +163,28 @@ def stream_profile_requests(spark: SparkSession, folder: str, work: str | None =
 def stream_ingest_docs(stream: DataFrame, store: ProfileStore, work: str) -> None:
     """Load documents into the store as they arrive; unreadable ones go to quarantine.
 
-    Each batch is logged under its batch id (a replay overwrites itself), then the store
-    partitions the batch touches are rebuilt from the whole log, so the winner of a key does not
-    depend on arrival order and a restart upserts each document exactly once.
+    A document id counts once, however late it is repeated. Each batch is parsed once, and its measures are logged
+    under its batch id (a replay overwrites itself). Then the store partitions the batch touches are rebuilt from the
+    log, so the winner of a key does not depend on arrival order and a restart upserts each document exactly once.
     """
     spark = stream.sparkSession
-    log = f"{work}/log"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        docs.quarantine_docs(batch).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
-        everything = spark.read.parquet(log).drop("batch")
-        touched = batch.select("run_id", F.upper("table_database").alias("table_database"), "table_schema").distinct()
-        loaded = docs.load_docs(everything).join(touched, ["run_id", "table_database", "table_schema"], "left_semi")
-        store.upsert(store_rows_from_docs(loaded))
+        received = f"{work}/received/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(received)
+        new = spark.read.schema(batch.schema).parquet(received)
+        docs.quarantine_docs(new).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+        # In the order of runs, so that a later batch passes over the runs it doesn't touch.
+        docs.document_measures(new).sort("run_id").write.mode("overwrite").parquet(f"{work}/log/batch={batch_id}")
+        touched = new.select("run_id", F.upper("table_database").alias("table_database"), "table_schema").distinct()
+        first, last = new.agg(F.min("run_id"), F.max("run_id")).first()
+        logged = spark.read.parquet(f"{work}/log").drop("batch").where(F.col("run_id").between(first, last))
+        again = logged.join(touched, ["run_id", "table_database", "table_schema"], "left_semi")
+        store.upsert(store_rows_from_docs(docs.latest_measures(again)))
 
     query = (
-        stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(load)
-        .trigger(availableNow=True).start()
+        stream.dropDuplicates(["doc_id"]).writeStream.option("checkpointLocation", f"{work}/checkpoint")
+        .foreachBatch(load).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
@@ -189,10 +193,8 @@ def stream_ingest_profile_docs(spark: SparkSession, folder: str, work: str | Non
     work = work or work_path(spark, "stream-docs")
     store = seeded_store(spark, folder, "stream-docs-store")
     stream_ingest_docs(table_stream(spark, folder, "profile_docs"), store, work)
-    loaded = docs.load_docs(spark.read.parquet(f"{work}/log").drop("batch"))
     keys = ["run_id", "table_database", "table_schema", "table_name", "column_name"]
-    return store.read().join(loaded.select(*keys), keys, "left_semi").select(
+    return store.read().join(spark.read.parquet(f"{work}/log").select(*keys), keys, "left_semi").select(
         *keys, "total_tbl_row_count", "distinct_values_count", "null_count", "minimum_value", "maximum_value",
         "average_value", "median_value", "hash_agg",
     )
-

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tableparity.operators.profile import profile_table, split_path
 from tableparity.operators.ranking import global_positions
 from tableparity.plans.requests import StopRequested, process_requests
+from tableparity.sources import docs
 from tableparity.sources.columns import schema_columns
 from tableparity.sources.store import ProfileStore
 from tableparity.sources.warehouse import Warehouse
-from tableparity.streaming.jobs import run_to_table, streaming_profile, table_stream
+from tableparity.streaming.jobs import run_to_table, stream_ingest_docs, streaming_profile, table_stream
 
 ROWS = [(1, "a\nb", 1.0004, None), (2, "a\nb", float("nan"), dt.date(2026, 1, 2)), (2, None, 2.5, dt.date(2026, 1, 1)),
         (3, "z", None, dt.date(2026, 1, 3))]
@@ -177,3 +178,24 @@ def test_streaming_profile_of_many_batches_reads_the_table_as_one_stream(spark):
     profile = streaming_profile(stream, schema_columns(stream), 3, work)
     assert sorted(map(tuple, profile.collect())) == sorted(map(tuple, profile_table(df, "a.b.c").select(profile.columns).collect()))
     assert len([n for n in os.listdir(work) if n.startswith("checkpoint")]) == 1
+
+
+def test_streamed_documents_are_parsed_once_and_the_latest_wins(spark, monkeypatch):
+    folder, work, parsed = scratch(), scratch(), []
+    body = '{"TABLES":{"T":{"C":[{"NULL_COUNT":"%d"}]}}}'
+    at = dt.datetime(2026, 1, 1)
+    # Made-up documents in two files; the last one repeats the second.
+    files = [[(1, 5, at, body % 1), (2, 5, at + dt.timedelta(days=2), body % 2), (4, 6, at, "{")],
+             [(3, 5, at + dt.timedelta(days=1), body % 3), (5, 7, at, body % 5), (2, 5, at + dt.timedelta(days=2), body % 2)]]
+    for rows in files:
+        sent = spark.createDataFrame([(i, run, "qa_db", "S", received, text) for i, run, received, text in rows], "doc_id long, "
+                                     "run_id long, table_database string, table_schema string, received_at timestamp, body string")
+        sent.coalesce(1).write.mode("append").parquet(os.path.join(folder, "sent.parquet"))
+    flatten = docs.flatten_docs
+    monkeypatch.setattr(docs, "flatten_docs", lambda df, *rest: parsed.append(df.count()) or flatten(df, *rest))
+    store = ProfileStore(spark, scratch() + "/store")
+    for _ in range(2):  # The second pass is a restart, which finds nothing new.
+        stream_ingest_docs(table_stream(spark, folder, "sent", bytes_per_batch=1), store, work)
+    assert sum(parsed) == 5
+    assert sorted((r.run_id, r.table_database, r.null_count) for r in store.read().collect()) == [(5, "QA_DB", 2), (7, "QA_DB", 5)]
+    assert [r.doc_id for r in spark.read.parquet(f"{work}/quarantine").collect()] == [4]
