@@ -199,3 +199,21 @@ def test_streamed_documents_are_parsed_once_and_the_latest_wins(spark, monkeypat
     assert sum(parsed) == 5
     assert sorted((r.run_id, r.table_database, r.null_count) for r in store.read().collect()) == [(5, "QA_DB", 2), (7, "QA_DB", 5)]
     assert [r.doc_id for r in spark.read.parquet(f"{work}/quarantine").collect()] == [4]
+
+
+def test_only_floats_are_measured_again_for_another_precision(spark, monkeypatch):
+    from tableparity.plans import requests as plan
+
+    wh, at, measured = make_warehouse(spark, scratch()), dt.datetime(2026, 1, 1), []
+    reqs = spark.createDataFrame([(i, "prod_db.s.t", "k > 1", str(i), 10 + i, "me", at) for i in (1, 3)], requests_frame(spark).schema)
+    profile = plan.profile_tables
+    monkeypatch.setattr(plan, "profile_tables", lambda inputs, precision: measured.append(
+        [s.column_name for i in inputs for s in i.specs]) or profile(inputs, precision))
+    store = ProfileStore(spark, scratch() + "/store")
+    process_requests(reqs, wh, store, scratch())
+    assert measured == [["K", "T", "X", "D"], ["X"]]
+    table = spark.read.parquet(wh.locations["PROD_DB.S.T"])
+    cols = ["column_name", "ordinal_position", "float_precision", "total_tbl_row_count", "distinct_values_count", "average_value", "median_value", "hash_agg"]
+    for i in (1, 3):
+        alone = profile_table(table, "prod_db.s.t", wh.descriptors(table, "PROD_DB", "S", "T"), "k > 1", i)
+        assert sorted(map(tuple, store.read_run(10 + i).select(cols).collect())) == sorted(map(tuple, alone.select(cols).collect()))
