@@ -189,6 +189,21 @@ def test_tables_profiled_together_equal_single_profiles(spark, edge):
     assert key(together.collect()) == key(r for df in apart for r in df.collect())
 
 
+def test_a_table_is_counted_once_for_all_its_filters(spark, monkeypatch):
+    from tableparity.operators import profile
+
+    rows = [(1, 1.04, "a"), (2, float("nan"), "b"), (2, 0.0, None), (3, 1.01, "a"), (None, float("inf"), "c"), (3, None, "x" * 40)]
+    df, other = spark.createDataFrame(rows, "k int, x double, t string"), spark.createDataFrame([(5,)], "k int")
+    filters = [None, "WHERE k > 1", "x < 2", "k > 9"]
+    apart = [profile_table(df, "d.s.t", None, f, 1, 5, "j", STAMP) for f in filters] + [profile_table(other, "d.s.o", None, "k = 5", 1, 5, "j", STAMP)]
+    expected = sorted(str(r) for one in apart for r in one.collect())
+    stacked, stack = [], profile.stack_cells
+    monkeypatch.setattr(profile, "stack_cells", lambda df, *rest: stacked.append(df) or stack(df, *rest))
+    inputs = [ProfileInput(df, "d.s.t", None, f) for f in filters] + [ProfileInput(other, "d.s.o", None, "k = 5")]
+    assert sorted(map(str, profile_tables(inputs, 1, 5, "j", STAMP).collect())) == expected
+    assert len(stacked) == 2
+
+
 def test_only_small_totals_stay_in_the_work_folder(spark, edge):
     root = spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(root))
